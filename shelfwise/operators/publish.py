@@ -114,7 +114,17 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
 
 def merge_into(updates: DataFrame, name: str, keys: Sequence[str], *,
                partition_by: Sequence[str], properties: dict[str, str] | None = None) -> DataFrame:
-    """Upsert ``updates`` into table ``name`` by ``keys``.
+    """Upsert ``updates`` into table ``name`` by ``keys`` (see ``merge_at_path``)."""
+    spark = updates.sparkSession
+    path = table_location(spark, name)
+    merged = merge_at_path(updates, path, keys, partition_by=partition_by)
+    register_table(spark, name, path, properties)
+    return merged
+
+
+def merge_at_path(updates: DataFrame, path: str, keys: Sequence[str], *,
+                  partition_by: Sequence[str]) -> DataFrame:
+    """Upsert ``updates`` into the Parquet table at ``path`` by ``keys``.
 
     Rows whose key is in ``updates`` are replaced, new keys inserted, and all
     other rows kept. The partition columns must be a function of the key, so a
@@ -123,10 +133,10 @@ def merge_into(updates: DataFrame, name: str, keys: Sequence[str], *,
     same updates twice gives the same table.
     """
     spark = updates.sparkSession
-    path = table_location(spark, name)
-    if not path_exists(spark, path):
-        return write_table(updates, name, partition_by=partition_by, properties=properties)
     columns = updates.columns
+    if not path_exists(spark, path):
+        updates.write.mode("overwrite").format("parquet").partitionBy(*partition_by).save(path)
+        return spark.read.parquet(path).select(*columns)
     # Touched partition values: at most one row per partition of the table.
     touched = updates.select(*partition_by).distinct().collect()
     current = spark.read.parquet(path)
@@ -149,7 +159,6 @@ def merge_into(updates: DataFrame, name: str, keys: Sequence[str], *,
      .option("partitionOverwriteMode", "dynamic").format("parquet")
      .partitionBy(*partition_by).save(path))
     remove_own_folder(spark, staging)
-    register_table(spark, name, path, properties)
     return spark.read.parquet(path).select(*columns)
 
 
