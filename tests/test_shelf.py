@@ -119,3 +119,17 @@ def test_forecast_of_rising_sales(spark):
     got = shelf.with_forecast(shelf.panel(spark.createDataFrame(rows))).orderBy("date").collect()
     assert [round(r.forecast_raw, 6) for r in got[:4]] == [0.0, 0.8, 1.76, 2.752]
     assert [r.forecast for r in got[:4]] == [0, 1, 2, 3]
+
+
+def test_store_forecast_beats_training_mean(spark):
+    from shelfwise.plans import forecast
+    src = f"{data_root()}/sf0.01"
+    daily = spark.read.parquet(f"{src}/daily_stock.parquet")
+    out, report = forecast.store_forecast(daily)
+    rows = out.collect()
+    stores = {r.store_id for r in spark.read.parquet(f"{src}/daily_stock.parquet").select("store_id").distinct().collect()}
+    assert {r.store_id for r in rows} == stores
+    assert all(dt.date(2026, 6, 20) <= r.date <= dt.date(2026, 6, 30) for r in rows)
+    assert all(r.prediction is not None for r in rows)
+    rep = report.first()
+    assert rep.model_rmse < rep.mean_rmse
