@@ -215,17 +215,32 @@ def with_off_sales(p: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- chains
 
-def stock_chain(daily: DataFrame, lead_times: DataFrame | None = None) -> DataFrame:
+def _estimate_and_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
+    return _forecast(_estimate(pdf))
+
+
+def with_estimate_and_forecast(p: DataFrame) -> DataFrame:
+    """Both per-series recurrences in one grouped pass."""
+    return S.per_series(p, KEYS, ORDER, _estimate_and_forecast,
+                        [T.StructField("estimated_on_hand", T.LongType()),
+                         T.StructField("forecast_raw", T.DoubleType()),
+                         T.StructField("forecast", T.IntegerType())])
+
+
+def stock_chain(daily: DataFrame, lead_times: DataFrame | None = None, forecast: bool = False) -> DataFrame:
     """Panel with phantom, clean, estimate, expected stock and velocity columns;
-    with ``lead_times`` also safety stock, supply and lead-time alerts."""
-    p = with_velocity(with_expected_stock(with_estimate(with_clean(with_phantom(panel(daily))))))
+    with ``lead_times`` also safety stock, supply and lead-time alerts; with
+    ``forecast`` also the smoothed sales forecast (same grouped pass)."""
+    cleaned = with_clean(with_phantom(panel(daily)))
+    p = with_estimate_and_forecast(cleaned) if forecast else with_estimate(cleaned)
+    p = with_velocity(with_expected_stock(p))
     if lead_times is None:
         return p
     return with_lead_time_alert(with_supply_alerts(with_safety_stock(p, lead_time_table(lead_times))))
 
 
-def out_of_stock_alerts(daily: DataFrame, lead_times: DataFrame) -> DataFrame:
-    p = with_zero_sales(stock_chain(daily, lead_times))
+def out_of_stock_alerts(daily: DataFrame, lead_times: DataFrame, forecast: bool = False) -> DataFrame:
+    p = with_zero_sales(stock_chain(daily, lead_times, forecast))
     oos = (F.col("low_stock") == 1) & ((F.col("short_pipeline") == 1) | (F.col("overdue") == 1))
     return p.withColumn("oos_alert", F.when(oos, 1).otherwise(0))
 
@@ -242,7 +257,7 @@ def _oos_select(p: DataFrame) -> DataFrame:
 
 def store_alert_rates(daily: DataFrame, lead_times: DataFrame) -> DataFrame:
     """Series-days per store and month carrying each alert, to rank stores."""
-    p = with_off_sales(with_forecast(out_of_stock_alerts(daily, lead_times)))
+    p = with_off_sales(out_of_stock_alerts(daily, lead_times, forecast=True))
     p = p.withColumn("month", F.trunc("date", "month"))
     flags = ["oos_alert", "zero_sales_flag", "phantom_flag", "off_sales_flag"]
     anyf = F.greatest(*[F.col(f) for f in flags])
