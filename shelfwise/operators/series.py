@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.session import ship_package
+
 
 def ordered(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order)
@@ -61,6 +63,7 @@ def per_series(df: DataFrame, keys: Sequence[str], order: str, fn: Callable[[pd.
                added: Sequence[T.StructField]) -> DataFrame:
     """Run ``fn`` on each series as one date-ordered pandas frame and append the
     ``added`` columns it computes. Memory is bounded by the longest series."""
+    ship_package(df.sparkSession)
     schema = T.StructType(list(df.schema.fields) + list(added))
 
     def apply(pdf: pd.DataFrame) -> pd.DataFrame:

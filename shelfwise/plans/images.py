@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators.publish import path_exists
+from shelfwise.session import ship_package
 
 BINARY_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
@@ -73,6 +74,7 @@ def path_label(path_col: str, root: str) -> F.Column:
 
 
 def catalogue_rows(files: DataFrame, root: str) -> DataFrame:
+    ship_package(files.sparkSession)
     return files.select("path", image_size("content").alias("size"), path_label("path", root).alias("label"),
                         "content")
 

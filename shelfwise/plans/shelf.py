@@ -42,13 +42,23 @@ OFF_SALES_ROWS = 4
 OFF_SALES_THRESHOLD = 0.20
 
 
+def series_partitions(spark: SparkSession) -> int:
+    """Partitions for the series chain: the session's shuffle partition count.
+
+    Given explicitly so adaptive execution keeps them apart: the chain runs
+    grouped pandas passes, which should spread over all cores even when the
+    panel is small.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def panel(daily: DataFrame) -> DataFrame:
     """Deduplicated panel, hash-partitioned by series; NULL sales count as 0.
 
     Partitioning by series first lets the dedupe and every later window reuse
     one shuffle.
     """
-    out = daily.repartition(*KEYS).dropDuplicates([*KEYS, ORDER])
+    out = daily.repartition(series_partitions(daily.sparkSession), *KEYS).dropDuplicates([*KEYS, ORDER])
     return out.withColumn("store_id", F.col("store_id").cast("bigint")).withColumn(
         "sku", F.col("sku").cast("bigint")).withColumn(
         "sales", F.coalesce(F.col("total_sales_units"), F.lit(0)).cast("int"))

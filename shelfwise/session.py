@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
+import shutil
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -29,13 +32,37 @@ def build_session(master: str = "local[*]", app: str = "shelfwise", **extra: str
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the session settings a job needs (UTC, adaptive execution)."""
+    """Apply the session settings a job needs (UTC, adaptive execution) and make
+    the package importable in the Python workers."""
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the Python path of the workers (once per context).
+
+    Grouped pandas functions and pandas UDFs defined in the package are
+    unpickled in the workers, which must import it; Spark distributes the
+    archive to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="shelfwise-code-")
+    archive = shutil.make_archive(os.path.join(out_dir, "shelfwise"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

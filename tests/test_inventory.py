@@ -127,3 +127,23 @@ def test_count_file_export_round_trips(spark, sf_mid):
     assert back.select(*cols).exceptAll(counts.select(*cols).distinct()).count() == 0
     assert counts.select(*cols).distinct().exceptAll(back.select(*cols)).count() == 0
     assert summary.agg(F.sum("rows")).collect()[0][0] == counts.select("id").distinct().count()
+
+
+def test_exported_messages_parse_back_to_their_rows(spark, sf_mid):
+    from pyspark.sql import functions as F
+    msgs = inventory.store_export_to_messages_job(spark, sf_mid)
+    doc = F.from_json("body", "trans_id string, store_id bigint, date_time string, change_type_id int, "
+                              "items array<struct<item_id:bigint,quantity:int>>")
+    back = msgs.select("*", doc.alias("d"))
+    bad = back.filter(
+        (F.col("d.trans_id") != F.col("trans_id")) | (F.col("d.store_id") != F.col("store_id"))
+        | (inventory.parse_instant(F.col("d.date_time")) != F.col("date_time"))
+        | ~F.col("d.change_type_id").eqNullSafe(F.col("change_type_id"))
+        | (F.size("d.items") != F.col("n_items")))
+    assert bad.count() == 0
+    items = back.select("trans_id", F.explode("d.items").alias("it")).select(
+        "trans_id", "it.item_id", "it.quantity")
+    lines = inventory.line_changes(spark.read.parquet(f"{sf_mid}/change_lines.parquet")).distinct()
+    want = lines.groupBy("trans_id", "item_id").agg(F.min("quantity").alias("quantity"))
+    assert items.exceptAll(want).count() == 0 and want.exceptAll(items).count() == 0
+    assert msgs.filter(F.octet_length("body") > inventory.MAX_MESSAGE_BYTES).count() == 0
