@@ -406,3 +406,18 @@ def on_shelf_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_alert_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     return store_alert_rates(_daily(spark, source_dir), _leads(spark, source_dir))
+
+
+def stockout_days(daily: DataFrame) -> DataFrame:
+    """Per series: days when the estimated shelf stock is 0 although the book
+    on-hand shows units -- stock-outs the book hides -- and their share of days."""
+    p = with_estimate(with_clean(with_phantom(panel(daily))))
+    hidden = (F.col("estimated_on_hand") == 0) & (F.col("on_hand") > 0)
+    out = p.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("days"),
+                               F.count_if(hidden).alias("hidden_stockout_days"))
+    return out.withColumn("hidden_stockout_share", F.col("hidden_stockout_days") / F.col("days"))
+
+
+def shelf_stockout_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepare(spark)
+    return stockout_days(_daily(spark, source_dir))

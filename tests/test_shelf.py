@@ -133,3 +133,22 @@ def test_store_forecast_beats_training_mean(spark):
     assert all(r.prediction is not None for r in rows)
     rep = report.first()
     assert rep.model_rmse < rep.mean_rmse
+
+
+def test_hidden_stockout_days(spark):
+    src = f"{data_root()}/sf0.01"
+    ref = _reference(src)
+    rows = {(r.store_id, r.sku): r for r in shelf.shelf_stockout_days_job(spark, src).collect()}
+    import pyarrow.parquet as pq
+    raw = {}
+    for r in pq.read_table(f"{src}/daily_stock.parquet").to_pylist():
+        raw.setdefault((r["store_id"], r["sku"], r["date"]), r)
+    want = {}
+    for (s, k, d), v in ref.items():
+        oh = raw[(s, k, d)]["on_hand_inventory_units"]
+        w = want.setdefault((s, k), [0, 0])
+        w[0] += 1
+        w[1] += int(v["estimated_on_hand"] == 0 and oh is not None and oh > 0)
+    assert set(rows) == set(want)
+    for key, (days, hidden) in want.items():
+        assert (rows[key].days, rows[key].hidden_stockout_days) == (days, hidden)
