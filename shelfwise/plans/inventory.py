@@ -8,7 +8,6 @@ current stock is the newest count plus every effective change since it.
 
 from __future__ import annotations
 
-import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -339,4 +338,4 @@ def count_file_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     path = table_location(spark, "count_files")
     export_count_files(read_table(spark, source_dir, "stock_counts"), path)
-    return count_file_batches(spark, posixpath.join(path))
+    return count_file_batches(spark, path)
