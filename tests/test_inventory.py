@@ -147,3 +147,12 @@ def test_exported_messages_parse_back_to_their_rows(spark, sf_mid):
     want = lines.groupBy("trans_id", "item_id").agg(F.min("quantity").alias("quantity"))
     assert items.exceptAll(want).count() == 0 and want.exceptAll(items).count() == 0
     assert msgs.filter(F.octet_length("body") > inventory.MAX_MESSAGE_BYTES).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["store_export_to_messages", "count_file_export"])
+def test_exports_match_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+    src = f"{data_root()}/{folder}"
+    job = getattr(inventory, f"{name}_job")
+    assert_matches_reference(job(spark, src), name, src)
