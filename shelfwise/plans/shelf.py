@@ -17,10 +17,8 @@ chain costs one shuffle of the panel (plus the small lead-time table).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.operators import series as S
 from shelfwise.operators.publish import write_table
@@ -35,8 +33,9 @@ PHANTOM_MULTIPLE = 5
 HISTORY_ROWS = 90
 # Zero-sales runs are flagged below this probability.
 ZERO_SALES_P = 0.05
-# Smoothing weight of the latest sale in the forecast.
+# Smoothing weights: the latest sale and the previous forecast.
 SMOOTHING_ALPHA = 0.8
+SMOOTHING_KEEP = 0.2
 # Rows the off-sales shortfall must have grown over, and its minimum relative size.
 OFF_SALES_ROWS = 4
 OFF_SALES_THRESHOLD = 0.20
@@ -90,20 +89,70 @@ def with_clean(p: DataFrame) -> DataFrame:
     })
 
 
-def _estimate(pdf: pd.DataFrame) -> pd.DataFrame:
-    cap = pdf["on_hand"].astype("float64").to_numpy()
-    est = S.clamped_stock(0.0, pdf["clean_replenishment"].astype("float64").to_numpy(),
-                          (pdf["sales"].astype("float64") + pdf["clean_phantom"].astype("float64")).to_numpy(),
-                          cap)
-    pdf["estimated_on_hand"] = est.astype("int64")
-    return pdf
+def _series_arrays(p: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per series holding its rows as a date-sorted array of structs.
+
+    The panel is already hash-partitioned by series, so this aggregate adds no
+    shuffle, and a series holds one row per day.
+    """
+    other = [c for c in p.columns if c not in (*KEYS, ORDER)]
+    rows = F.sort_array(F.collect_list(F.struct(ORDER, *other))).alias("_rows")
+    return p.groupBy(*KEYS).agg(rows), other
+
+
+def _rows_with(g: DataFrame, other: list[str], added: dict[str, str]) -> DataFrame:
+    """Back to one row per day, with the per-series arrays in ``added`` as columns."""
+    zipped = F.arrays_zip(F.col("_rows"), *[F.col(c) for c in added])
+    out = g.select(*KEYS, F.inline(zipped))
+    return out.select(*KEYS, *[F.col(f"_rows.{c}").alias(c) for c in (ORDER, *other)],
+                      *[F.col(c).cast(t).alias(name) for c, (name, t) in
+                        zip(added, [(n, t) for n, t in added.values()])])
+
+
+def _clamped(rows: F.Column) -> F.Column:
+    """Estimated stock per row: 0 on the first row, then
+    min(max(previous + replenishment - sales - phantom, 0), on_hand)."""
+    init = F.struct(F.lit(0.0).alias("x"), F.array().cast("array<double>").alias("out"), F.lit(0).alias("n"))
+
+    def step(acc, r):
+        cap = F.coalesce(r["on_hand"].cast("double"), F.lit(float("inf")))
+        moved = acc["x"] + r["clean_replenishment"] - r["sales"] - r["clean_phantom"]
+        x = F.when(acc["n"] == 0, F.lit(0.0)).otherwise(F.least(F.greatest(moved, F.lit(0.0)), cap))
+        return F.struct(x.alias("x"), F.array_append(acc["out"], x).alias("out"), (acc["n"] + 1).alias("n"))
+
+    return F.aggregate(rows, init, step)["out"]
+
+
+def _smoothed(rows: F.Column) -> F.Column:
+    """In-sample smoothed sales per row: f[1] = level0, f[t] = 0.8 y[t-1] + 0.2 f[t-1],
+    level0 the intercept of the least-squares line through the first 10 points
+    (the first value for shorter series)."""
+    y = F.transform(rows, lambda r: r["sales"].cast("double"))
+    first = F.slice(y, 1, 10)
+    mean = F.aggregate(first, F.lit(0.0), lambda a, v: a + v) / 10
+    tmean = 5.5
+    stt = F.aggregate(F.transform(first, lambda v, i: (i + 1 - tmean) * (i + 1 - tmean)), F.lit(0.0),
+                      lambda a, v: a + v)
+    sty = F.aggregate(F.transform(first, lambda v, i: (i + 1 - tmean) * (v - mean)), F.lit(0.0),
+                      lambda a, v: a + v)
+    level0 = F.when(F.size(y) >= 10, mean - (sty / stt) * tmean).otherwise(F.element_at(y, 1))
+    init = F.struct(F.lit(0.0).alias("f"), F.lit(0.0).alias("y"), F.array().cast("array<double>").alias("out"),
+                    F.lit(0).alias("n"))
+
+    def step(acc, v):
+        f = F.when(acc["n"] == 0, level0).otherwise(SMOOTHING_ALPHA * acc["y"] + SMOOTHING_KEEP * acc["f"])
+        return F.struct(f.alias("f"), v.alias("y"), F.array_append(acc["out"], f).alias("out"),
+                        (acc["n"] + 1).alias("n"))
+
+    return F.aggregate(y, init, step)["out"]
 
 
 def with_estimate(p: DataFrame) -> DataFrame:
     """Estimated true stock: a recurrence clamped between 0 and the book on-hand,
     starting from 0 on the first row of each series."""
-    return S.per_series(p, KEYS, ORDER, _estimate,
-                        [T.StructField("estimated_on_hand", T.LongType())])
+    g, other = _series_arrays(p)
+    g = g.withColumn("_est", _clamped(F.col("_rows")))
+    return _rows_with(g, other, {"_est": ("estimated_on_hand", "bigint")})
 
 
 def with_expected_stock(p: DataFrame) -> DataFrame:
@@ -186,19 +235,12 @@ def with_zero_sales(p: DataFrame) -> DataFrame:
     return p.withColumn("zero_sales_flag", F.when(F.col("probability") < ZERO_SALES_P, 1).otherwise(0))
 
 
-def _forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-    y = pdf["sales"].astype("float64").to_numpy()
-    f = S.smoothed(y, SMOOTHING_ALPHA, S.heuristic_level(y))
-    pdf["forecast_raw"] = f
-    pdf["forecast"] = S.round_half_away(f).astype("int64")
-    return pdf
-
-
 def with_forecast(p: DataFrame) -> DataFrame:
     """In-sample exponentially smoothed sales, seeded by a 10-point line fit."""
-    return S.per_series(p, KEYS, ORDER, _forecast,
-                        [T.StructField("forecast_raw", T.DoubleType()),
-                         T.StructField("forecast", T.IntegerType())])
+    g, other = _series_arrays(p)
+    g = g.withColumn("_fc", _smoothed(F.col("_rows")))
+    out = _rows_with(g, other, {"_fc": ("forecast_raw", "double")})
+    return out.withColumn("forecast", F.round("forecast_raw", 0).cast("int"))
 
 
 def with_off_sales(p: DataFrame) -> DataFrame:
@@ -225,16 +267,12 @@ def with_off_sales(p: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- chains
 
-def _estimate_and_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-    return _forecast(_estimate(pdf))
-
-
 def with_estimate_and_forecast(p: DataFrame) -> DataFrame:
-    """Both per-series recurrences in one grouped pass."""
-    return S.per_series(p, KEYS, ORDER, _estimate_and_forecast,
-                        [T.StructField("estimated_on_hand", T.LongType()),
-                         T.StructField("forecast_raw", T.DoubleType()),
-                         T.StructField("forecast", T.IntegerType())])
+    """Both per-series recurrences over one collected array per series."""
+    g, other = _series_arrays(p)
+    g = g.withColumns({"_est": _clamped(F.col("_rows")), "_fc": _smoothed(F.col("_rows"))})
+    out = _rows_with(g, other, {"_est": ("estimated_on_hand", "bigint"), "_fc": ("forecast_raw", "double")})
+    return out.withColumn("forecast", F.round("forecast_raw", 0).cast("int"))
 
 
 def stock_chain(daily: DataFrame, lead_times: DataFrame | None = None, forecast: bool = False) -> DataFrame:

@@ -41,12 +41,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     assert "ReadSchema: struct<item_id:bigint,store_id:bigint>" in plan
 
 
-def test_shelf_chain_shuffles(spark, sf_small):
+def test_shelf_chain_shuffles_the_panel_once(spark, sf_small):
     plan = _plan(shelf._oos_select(shelf.out_of_stock_alerts(read_table(spark, sf_small, "daily_stock"),
                                                             read_table(spark, sf_small, "lead_times"))))
-    # The panel is shuffled by series once before the grouped pandas pass and once after it
-    # (Spark does not carry the partitioning through Python output); the small lead-time
-    # table is aggregated and broadcast.
-    assert plan.count("Exchange hashpartitioning(store_id, sku") <= 3
-    assert plan.count("FlatMapGroupsInPandas") == 1
+    # One shuffle of the panel by series; every window, the per-series arrays and the
+    # recurrences reuse it. The small lead-time table is aggregated and broadcast.
+    assert plan.count("Exchange hashpartitioning(store_id, sku") <= 2
+    assert "Python" not in plan and "Pandas" not in plan
     assert "CartesianProduct" not in plan
