@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -71,54 +70,3 @@ def per_series(df: DataFrame, keys: Sequence[str], order: str, fn: Callable[[pd.
         return fn(pdf)
 
     return df.groupBy(*keys).applyInPandas(apply, schema)
-
-
-def clamped_stock(start: float, inflow: np.ndarray, outflow: np.ndarray,
-                  cap: np.ndarray) -> np.ndarray:
-    """x[0] = start; x[t] = min(max(x[t-1] + inflow[t] - outflow[t], 0), cap[t]),
-    where a NaN cap means no upper bound."""
-    n = len(inflow)
-    out = np.zeros(n, dtype=np.float64)
-    if n == 0:
-        return out
-    x = float(start)
-    out[0] = x
-    for t in range(1, n):
-        x = x + inflow[t] - outflow[t]
-        if x < 0.0:
-            x = 0.0
-        c = cap[t]
-        if c == c and x > c:
-            x = c
-        out[t] = x
-    return out
-
-
-def smoothed(y: np.ndarray, alpha: float, level0: float) -> np.ndarray:
-    """In-sample simple exponential smoothing: f[0] = level0,
-    f[t] = alpha * y[t-1] + (1 - alpha) * f[t-1]."""
-    n = len(y)
-    f = np.zeros(n, dtype=np.float64)
-    if n == 0:
-        return f
-    f[0] = level0
-    beta = 1.0 - alpha
-    for t in range(1, n):
-        f[t] = alpha * y[t - 1] + beta * f[t - 1]
-    return f
-
-
-def heuristic_level(y: np.ndarray, points: int = 10) -> float:
-    """Intercept of the least-squares line through (t, y[t]) for t = 1..points,
-    or the first value for a shorter series."""
-    if len(y) < points:
-        return float(y[0]) if len(y) else 0.0
-    t = np.arange(1, points + 1, dtype=np.float64)
-    v = y[:points].astype(np.float64)
-    tm, vm = t.mean(), v.mean()
-    slope = ((t - tm) * (v - vm)).sum() / ((t - tm) ** 2).sum()
-    return float(vm - slope * tm)
-
-
-def round_half_away(x: np.ndarray) -> np.ndarray:
-    return np.sign(x) * np.floor(np.abs(x) + 0.5)
