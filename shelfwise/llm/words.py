@@ -1,7 +1,7 @@
 """Hashes of whole columns of words at once, without a Python object per word.
 
-A word is a run of bytes other than ASCII white space (0x20, 0x09-0x0D), with A-Z
-lower-cased. Its hash is a polynomial over the bytes, taken from running sums, so
+A word is a run of bytes other than ASCII white space (0x20, 0x09-0x0D), or other
+than all ASCII signs (``SIGNS``), with A-Z lower-cased. Its hash is a polynomial over the bytes, taken from running sums, so
 a batch of texts costs a few numpy passes whatever its number of words.
 """
 
@@ -15,6 +15,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+SIGNS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -45,32 +46,33 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
+def _cut(data: np.ndarray, offsets: np.ndarray, at: int, between: np.ndarray) -> int:
     """End of the slice starting at ``at``: a row's end or white space, so no word is cut."""
     stop = at + SLICE
     if stop >= offsets[-1]:
         return int(offsets[-1])
     row = int(offsets[np.searchsorted(offsets, stop, "right") - 1])
-    spaces = np.flatnonzero(_SPACE[data[max(at, row):stop]])
+    spaces = np.flatnonzero(between[data[max(at, row):stop]])
     if len(spaces):
         return max(at, row) + int(spaces[-1]) + 1
     if row > at:
         return row
     row_end = int(offsets[np.searchsorted(offsets, stop, "right")])
-    spaces = np.flatnonzero(_SPACE[data[stop:row_end]])
+    spaces = np.flatnonzero(between[data[stop:row_end]])
     return stop + int(spaces[0]) + 1 if len(spaces) else row_end
 
 
-def word_hashes(column: pa.Array, stem: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+def word_hashes(column: pa.Array, stem: int = 0,
+                between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """Hashes of all words in order, the offsets of each row's words, and with
     ``stem`` also the hashes of the words' first ``stem`` bytes."""
     data, offsets = text_bytes(column)
     hashes, stems, places = [], [], []
     at = int(offsets[0])
     while at < offsets[-1]:
-        end = _cut(data, offsets, at)
+        end = _cut(data, offsets, at, between)
         part = data[at:end]
-        inside = ~_SPACE[part]
+        inside = ~between[part]
         breaks = offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, end, "left")] - at
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
