@@ -63,9 +63,15 @@ def _assign(batches, centres, overlap: int):
 def _edges(table: pa.Table) -> pa.Table:
     ids = table["vec_id"].to_numpy()
     graph = build(_unit(matrix(table["embedding"])).astype(np.float32))
-    ends = np.concatenate([[0], np.cumsum((graph >= 0).sum(1))])
+    owner, place = np.nonzero(graph >= 0)
+    near = graph[owner, place]
+    # Pruning may leave a vector that no list names, so its nearest three name it as well.
+    back = place < 3
+    owner, near = np.concatenate([owner, near[back]]), np.concatenate([near, owner[back]])
+    order = np.argsort(owner, kind="stable")
+    ends = np.searchsorted(owner[order], np.arange(len(ids) + 1))
     return pa.table({"vec_id": ids, "neighbours": pa.ListArray.from_arrays(
-        pa.array(ends, pa.int32()), pa.array(ids[graph[graph >= 0]]))})
+        pa.array(ends, pa.int32()), pa.array(ids[near[order]]))})
 
 
 def _shard(table: pa.Table) -> pa.Table:
