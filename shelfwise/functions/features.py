@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 Aggregate = Callable[[Column], Column]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feature:
     name: str
     base: object
@@ -56,6 +56,13 @@ class Feature:
             col = self.agg(col)
         return col.alias(self.name)
 
+    def __eq__(self, other: object) -> bool:
+        """Equal when their definitions read the same; columns themselves can't be compared."""
+        return isinstance(other, Feature) and repr(self) == repr(other)
+
+    def __hash__(self) -> int:
+        return hash(repr(self))
+
     @property
     def is_aggregate(self) -> bool:
         return self.agg is not None

@@ -11,6 +11,7 @@ table at a time.
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -59,10 +60,8 @@ def register_table(spark: SparkSession, name: str, path: str,
         body = ", ".join(f"{_sql_literal(k)} = {_sql_literal(v)}" for k, v in properties.items())
         props = f" TBLPROPERTIES ({body})"
     spark.sql(f"CREATE TABLE {DATABASE}.{name} USING parquet LOCATION {_sql_literal(path)}{props}")
-    try:
+    if spark.sql(f"SHOW CREATE TABLE {DATABASE}.{name}").first()[0].find("PARTITIONED BY") >= 0:
         spark.sql(f"ALTER TABLE {DATABASE}.{name} RECOVER PARTITIONS")
-    except Exception:  # unpartitioned tables have nothing to recover
-        pass
 
 
 def write_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = (),
@@ -77,7 +76,7 @@ def write_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = (),
     path = table_location(spark, name)
     out = df
     if cluster_by:
-        out = out.repartitionByRange(*[*partition_by, *cluster_by]).sortWithinPartitions(*cluster_by)
+        out = out.repartitionByRange(*[*partition_by, *cluster_by]).sortWithinPartitions(*partition_by, *cluster_by)
     writer = out.write.mode("overwrite").format("parquet")
     if compression:
         writer = writer.option("compression", compression)
@@ -89,6 +88,27 @@ def write_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = (),
     return spark.read.parquet(path).select(*df.columns)
 
 
+def save_models(spark: SparkSession, name: str, parts: dict) -> str:
+    """Save the parts of one fit in a folder of their own, so that fits running at the
+    same time don't meet. The fit counts as saved once its mark is written."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    root = posixpath.join(table_location(spark, "_models"), name)
+    for part, model in parts.items():
+        model.save(posixpath.join(root, version, part))
+    fs, mark = _hadoop_path(spark, posixpath.join(root, "_saved", version))
+    fs.create(mark).close()
+    return posixpath.join(root, version)
+
+
+def newest_models(spark: SparkSession, name: str) -> str | None:
+    """Folder of the newest complete fit saved under ``name``, if any."""
+    root = posixpath.join(table_location(spark, "_models"), name)
+    fs, marks = _hadoop_path(spark, posixpath.join(root, "_saved"))
+    if not fs.exists(marks):
+        return None
+    return posixpath.join(root, max(s.getPath().getName() for s in fs.listStatus(marks)))
+
+
 def append_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add rows to table ``name``, matching columns by name."""
     spark = df.sparkSession

@@ -52,7 +52,7 @@ def split_periods(df: DataFrame) -> DataFrame:
     recent = F.row_number().over(Window.partitionBy("store_id", "period").orderBy(F.col("date").desc()))
     df = df.withColumns({"_nv": n_valid, "_recent": recent})
     fallback = (F.col("_nv") < MIN_VALIDATION_ROWS) & (F.col("period") == "train") & (F.col("_recent") <= 10)
-    return df.withColumn("check", F.when(fallback, True).otherwise(F.col("period") == "validation")).drop(
+    return df.withColumn("check", F.when(F.col("_nv") < MIN_VALIDATION_ROWS, fallback).otherwise(F.col("period") == "validation")).drop(
         "_nv", "_recent")
 
 

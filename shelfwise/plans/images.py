@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.publish import path_exists
-from shelfwise.session import ship_package
+from shelfwise.operators.publish import path_exists, table_location
+from shelfwise.session import prepare, ship_package
+from shelfwise.sources.tables import read_table
 
 BINARY_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
@@ -100,3 +101,28 @@ def label_counts(images: DataFrame, min_side: int = LARGE_SIDE) -> DataFrame:
     large = (F.col("size.width") >= min_side) & (F.col("size.height") >= min_side)
     return images.groupBy("label").agg(F.count(F.lit(1)).alias("images"),
                                        F.count_if(large).alias("large_images"))
+
+
+# ---------------------------------------------------------------- jobs
+
+PHOTO_ROOT = "/landing/photos"
+CATALOGUE = "image_catalogue"
+
+
+def image_catalogue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the photos of table ``images`` that the catalogue doesn't have yet, uncompressed,
+    and return the whole catalogue. Files outside a label folder or without an image
+    ending are no photos; broken ones stay with an unknown size."""
+    prepare(spark)
+    files = read_table(spark, source_dir, "images").where(F.col("path").rlike(r"(?i)\.(jpe?g|png)$"))
+    new = catalogue_rows(files, PHOTO_ROOT).where("label <> ''")
+    target = table_location(spark, CATALOGUE)
+    if path_exists(spark, target):
+        new = new.join(spark.read.parquet(target).select("path"), "path", "left_anti")
+    new.select(*CATALOGUE_COLUMNS).write.mode("append").option("compression", "none").parquet(target)
+    return spark.read.parquet(target).select(*CATALOGUE_COLUMNS)
+
+
+def image_label_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Photos and large photos per label."""
+    return label_counts(image_catalogue_job(spark, source_dir))

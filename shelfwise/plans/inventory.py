@@ -44,13 +44,13 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("change_type_id", T.IntegerType()),
     T.StructField("items", T.StringType()),
 ])
-# ISO-8601 instants with a zone: ``...T10:22:04.000Z`` or ``...+02:00``.
-ISO_INSTANT_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX")
+# An ISO-8601 instant with a zone; seconds, their fraction and the zone's colon are optional.
+ISO_INSTANT = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d):?(\d\d)?$"
 
 
 def normalize_trans_id(col: Column) -> Column:
     """Trim, drop one enclosing pair of braces, lower-case."""
-    return F.lower(F.regexp_replace(F.trim(col), r"(?s)^\{(.*)\}$", "$1"))
+    return F.lower(F.regexp_replace(F.regexp_replace(col, r"^\s+|\s+$", ""), r"(?s)^\{(.*)\}$", "$1"))
 
 
 def _unbrace(df: DataFrame, source: str = "trans_id") -> DataFrame:
@@ -58,7 +58,10 @@ def _unbrace(df: DataFrame, source: str = "trans_id") -> DataFrame:
 
 
 def parse_instant(col: Column) -> Column:
-    return F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in ISO_INSTANT_FORMATS])
+    part = lambda k: F.regexp_extract(col, ISO_INSTANT, k)
+    seconds = F.when(part(2) == "", ":00").otherwise(part(2))
+    zone = F.when(part(3) == "Z", "Z").otherwise(F.concat(part(3), F.lit(":"), F.when(part(4) == "", "00").otherwise(part(4))))
+    return F.when(col.rlike(ISO_INSTANT), F.concat(part(1), seconds, zone).try_cast("timestamp"))
 
 
 # ---------------------------------------------------------------- change feeds
@@ -261,8 +264,9 @@ def export_count_files(counts: DataFrame, path: str) -> None:
                           ["item_id", "employee_id", "store_id", "date_time", "quantity"])
     out = (once.select(*[F.col(f.name).cast(f.dataType) for f in COUNT_FILE_SCHEMA.fields])
            .withColumn("batch_store", F.col("store_id"))
-           .withColumn("batch_time", F.date_format("date_time", "yyyyMMdd'T'HHmmss")))
+           .withColumn("batch_time", F.date_format("date_time", "yyyyMMdd'T'HHmmssSSSSSS")))
     (out.repartition("batch_store", "batch_time").write.mode("overwrite").option("header", True)
+     .option("partitionOverwriteMode", "static")  # batches of an earlier export go as well
      .option("timestampFormat", COUNT_FILE_TIME_FORMAT)
      .partitionBy("batch_store", "batch_time").csv(path))
 
