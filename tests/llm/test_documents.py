@@ -44,7 +44,7 @@ def pieces():
         return Pieces(file.read())
 
 
-def test_shingle_groups_equal_brute_force(docs, texts):
+def groups_by_brute_force(texts):
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -54,8 +54,33 @@ def test_shingle_groups_equal_brute_force(docs, texts):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+
+
+def test_shingle_groups_equal_brute_force(docs, texts):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicate_groups(docs).collect()}
-    assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    assert found == groups_by_brute_force(texts)
+
+
+def test_divided_regions_lose_no_link(spark, monkeypatch):
+    """Made-up copies of one text with one to nine changes, and copies of those with one or two more."""
+    monkeypatch.setattr(shingle_join, "SMALL_REGION", 8)
+    rng = random.Random(7)
+    words = [f"w{k}" for k in range(300)]
+
+    def changed(text, changes):
+        text = list(text)
+        for _ in range(changes):
+            at = rng.randrange(len(text))
+            text[at:at + 1] = rng.choice([[], [rng.choice(words)], [rng.choice(words), text[at]]])
+        return text
+
+    base = rng.choices(words, k=150)
+    copies = [changed(base, rng.randint(1, 9)) for _ in range(150)]
+    copies += [changed(rng.choice(copies), rng.randint(1, 2)) for _ in range(150)]
+    texts = [" ".join(x) for x in copies]
+    found = shingle_join.near_duplicate_groups(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == groups_by_brute_force(texts)
 
 
 def test_word_ids_equal_the_tokenizer(docs, texts):
