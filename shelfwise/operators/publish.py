@@ -2,10 +2,13 @@
 
 Tables live under the session warehouse (``shelfwise.session.warehouse_root``) and
 are registered as external catalog tables, so they can be read by name or SQL.
+Every replacement of a table is a version in a folder of its own, so results read
+from an earlier one stay readable; old versions stay until their owner removes them.
+
 Plain Parquet has no transaction log, so a merge stages the affected partitions
 in a sibling folder first and then swaps only those partitions in with a dynamic
 partition overwrite. That gives single-writer semantics: one job refreshes a
-table at a time.
+table at a time, and changes the newest version in place.
 """
 
 from __future__ import annotations
@@ -73,58 +76,74 @@ def write_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = (),
     them, so Parquet min/max statistics skip row groups for filters on them.
     """
     spark = df.sparkSession
-    path = table_location(spark, name)
+    root = table_location(spark, name)
+    version = _new_version()
+    path = posixpath.join(root, version)
     out = df
     if cluster_by:
         out = out.repartitionByRange(*[*partition_by, *cluster_by]).sortWithinPartitions(*partition_by, *cluster_by)
-    writer = out.write.mode("overwrite").format("parquet")
+    writer = out.write.format("parquet")
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:
-        # A full replacement, even under dynamic partition overwrite.
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    _mark_saved(spark, root, version)
     register_table(spark, name, path, properties)
     return spark.read.parquet(path).select(*df.columns)
 
 
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _mark_saved(spark: SparkSession, root: str, version: str) -> None:
+    fs, mark = _hadoop_path(spark, posixpath.join(root, "_saved", version))
+    fs.create(mark).close()
+
+
+def _newest_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest version below ``root`` that was written to its end, if any."""
+    fs, marks = _hadoop_path(spark, posixpath.join(root, "_saved"))
+    if not fs.exists(marks):
+        return None
+    return posixpath.join(root, max(s.getPath().getName() for s in fs.listStatus(marks)))
+
+
 def save_models(spark: SparkSession, name: str, parts: dict) -> str:
-    """Save the parts of one fit in a folder of their own, so that fits running at the
-    same time don't meet. The fit counts as saved once its mark is written."""
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    """Save the parts of one fit (models, or writers of the tables that belong to them)
+    in a folder of their own, so that fits running at the same time don't meet. The fit
+    counts as saved once its mark is written."""
+    version = _new_version()
     root = posixpath.join(table_location(spark, "_models"), name)
     for part, model in parts.items():
         model.save(posixpath.join(root, version, part))
-    fs, mark = _hadoop_path(spark, posixpath.join(root, "_saved", version))
-    fs.create(mark).close()
+    _mark_saved(spark, root, version)
     return posixpath.join(root, version)
 
 
 def newest_models(spark: SparkSession, name: str) -> str | None:
     """Folder of the newest complete fit saved under ``name``, if any."""
-    root = posixpath.join(table_location(spark, "_models"), name)
-    fs, marks = _hadoop_path(spark, posixpath.join(root, "_saved"))
-    if not fs.exists(marks):
-        return None
-    return posixpath.join(root, max(s.getPath().getName() for s in fs.listStatus(marks)))
+    return _newest_version(spark, posixpath.join(table_location(spark, "_models"), name))
 
 
 def append_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add rows to table ``name``, matching columns by name."""
+    """Add rows to table ``name``, matching columns by name; a table that isn't there is made."""
     spark = df.sparkSession
-    path = table_location(spark, name)
-    if path_exists(spark, path):
-        current = spark.read.parquet(path)
-        df = df.select(*current.columns)
-    writer = df.write.mode("append").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    path = _newest_version(spark, table_location(spark, name))
+    if path is None:
+        return write_table(df, name, partition_by=partition_by)
+    columns = spark.read.parquet(path).columns
+    df.select(*columns).write.mode("append").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
 
 
 def read_published(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name))
+    """The newest version of table ``name``, also one that another session wrote."""
+    path = _newest_version(spark, table_location(spark, name))
+    if path is None:
+        raise ValueError(f"No table {name} has been published")
+    return spark.read.parquet(path)
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -134,10 +153,20 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
 
 def merge_into(updates: DataFrame, name: str, keys: Sequence[str], *,
                partition_by: Sequence[str], properties: dict[str, str] | None = None) -> DataFrame:
-    """Upsert ``updates`` into table ``name`` by ``keys`` (see ``merge_at_path``)."""
+    """Upsert ``updates`` into table ``name`` by ``keys`` (see ``merge_at_path``).
+
+    The updates are computed once and staged, however often the merge reads them.
+    """
     spark = updates.sparkSession
-    path = table_location(spark, name)
-    merged = merge_at_path(updates, path, keys, partition_by=partition_by)
+    root = table_location(spark, name)
+    path = _newest_version(spark, root)
+    if path is None:
+        return write_table(updates, name, partition_by=partition_by, properties=properties)
+    staging = f"{path}__updates_{uuid.uuid4().hex}"
+    updates.write.parquet(staging)
+    staged = spark.read.schema(updates.schema).parquet(staging)
+    merged = merge_at_path(staged, path, keys, partition_by=partition_by)
+    remove_own_folder(spark, staging)
     register_table(spark, name, path, properties)
     return merged
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import evaluation as E
-from shelfwise.operators.publish import table_location, write_table
+from shelfwise.operators.publish import newest_models, save_models, write_table
 from shelfwise.operators.relational import hash_unit, safe_ratio
 from shelfwise.session import prepare
 from shelfwise.sources.tables import read_table
@@ -29,6 +29,8 @@ FEATURES = ["orders", "mean_gap", "last_gap", "mean_lines", "reorder_share"]
 LABEL = "churn"
 # Share of shoppers held out for validation.
 VALIDATION_SHARE = 0.10
+# Name that the best model of each family is saved under.
+MODELS = "churn"
 
 
 def churn_examples(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -117,10 +119,6 @@ def family_trials() -> dict[str, list]:
     }
 
 
-def model_dir(spark: SparkSession) -> str:
-    return table_location(spark, posixpath.join("_models", "churn"))
-
-
 def _macro_f1(scored: DataFrame) -> tuple[float, float]:
     long = E.long_predictions(scored, LABEL, {"m": ("prediction", "prediction")})
     row = E.classification_metrics(long).first()
@@ -129,11 +127,11 @@ def _macro_f1(scored: DataFrame) -> tuple[float, float]:
 
 def classifier_sweep(spark: SparkSession, examples: DataFrame) -> DataFrame:
     """Train every family's settings, keep each family's best trial by validation F1
-    (ties: the earlier trial) and save it."""
+    (ties: the earlier trial) and save them with this report."""
     data = with_validation_split(examples).cache()
     train = data.filter(F.col("split") == "train")
     valid = data.filter(F.col("split") == "validation")
-    rows = []
+    rows, chosen = [], {}
     for family, trials in family_trials().items():
         best = None
         for i, est in enumerate(trials, start=1):
@@ -141,10 +139,12 @@ def classifier_sweep(spark: SparkSession, examples: DataFrame) -> DataFrame:
             f1, acc = _macro_f1(model.transform(valid))
             if best is None or f1 > best[1]:
                 best = (i, f1, acc, model)
-        best[3].write().overwrite().save(posixpath.join(model_dir(spark), family))
+        chosen[family] = best[3]
         rows.append((family, len(trials), best[0], best[1], best[2]))
     data.unpersist()
-    return spark.createDataFrame(rows, "family string, trials int, best_trial int, f1 double, accuracy double")
+    report = spark.createDataFrame(rows, "family string, trials int, best_trial int, f1 double, accuracy double")
+    save_models(spark, MODELS, {**chosen, "report": report.write})
+    return report
 
 
 def churn_ensemble(spark: SparkSession, examples: DataFrame, sweep: DataFrame) -> DataFrame:
@@ -153,8 +153,9 @@ def churn_ensemble(spark: SparkSession, examples: DataFrame, sweep: DataFrame) -
     ranked = [r.family for r in sweep.orderBy(F.col("f1").desc(), F.col("family")).collect()]
     valid = with_validation_split(examples).filter(F.col("split") == "validation")
     scored = valid.select("user_id", LABEL, *FEATURES)
+    saved = newest_models(spark, MODELS)
     for family in ranked:
-        model = PipelineModel.load(posixpath.join(model_dir(spark), family))
+        model = PipelineModel.load(posixpath.join(saved, family))
         scored = model.transform(scored).withColumn(family, F.col("prediction").cast("int")).drop(
             "features", "prediction", "rawPrediction", "probability")
     rules = {
@@ -203,7 +204,10 @@ def classifier_sweep_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_ensemble_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combine the saved churn models; they are trained first only where there are none."""
     prepare(spark)
     examples = _examples(spark, source_dir)
-    sweep = classifier_sweep(spark, examples)
-    return churn_ensemble(spark, examples, sweep)
+    if newest_models(spark, MODELS) is None:
+        classifier_sweep(spark, examples)
+    report = spark.read.parquet(posixpath.join(newest_models(spark, MODELS), "report"))
+    return churn_ensemble(spark, examples, report)

@@ -29,6 +29,21 @@ def test_auc_counts_ties_as_half(spark):
     assert E.roc_auc(long).first().auc == pytest.approx((1 + 1 + 0.5 + 1) / 4)
 
 
+def test_auc_over_many_ranges_of_scores(spark):
+    rows = [(k * 7919 % 3001 / 3001, int(k * 31 % 97 < 40 + k % 3)) for k in range(3000)]
+    rows += [(s, 1 - y) for s, y in rows[::5]] + [(0.25, k % 2) for k in range(301)]
+    ordered, below, wins = sorted(rows), 0, 0.0
+    for score in sorted({s for s, _ in rows}):
+        level = [y for s, y in ordered if s == score]
+        wins += sum(level) * (below + (len(level) - sum(level)) / 2)
+        below += len(level) - sum(level)
+    long = spark.createDataFrame([("m", y, s) for s, y in rows], "model string, actual int, score double")
+    alone = spark.createDataFrame([("one class", 1, None)], long.schema)
+    got = {r.model: r.auc for r in E.roc_auc(long.unionByName(alone)).collect()}
+    assert got["m"] == pytest.approx(wins / below / (len(rows) - below), abs=1e-12)
+    assert got["one class"] is None
+
+
 def test_sweep_and_ensemble(spark):
     src = f"{data_root()}/sf0.1"
     sweep = churn.classifier_sweep_job(spark, src).collect()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators import publish, series
+from shelfwise.operators.intervals import sum_in_intervals
 from shelfwise.operators.relational import between_times, latest_per_key
 
 
@@ -54,3 +55,34 @@ def test_merge_replaces_inserts_keeps_and_repeats(spark):
     twice = sorted((r.k, r.v) for r in publish.merge_into(upd, "merge_probe", ["k"], partition_by=["b"]).collect())
     assert once == twice == [(0, 0), (1, -1), (2, 20), (3, 30), (4, 40), (5, 50), (9, 90)]
     assert spark.table("shelfwise.merge_probe").count() == 7
+
+
+def test_results_stay_readable_after_a_table_is_replaced(spark):
+    first = publish.write_table(spark.range(3), "replaced_probe")
+    second = publish.write_table(spark.range(10, 12), "replaced_probe")
+    assert sorted(r.id for r in first.collect()) == [0, 1, 2]
+    assert sorted(r.id for r in second.collect()) == [10, 11]
+    assert spark.table("shelfwise.replaced_probe").count() == 2
+    assert publish.read_published(spark, "replaced_probe").count() == 2
+
+
+def test_append_makes_the_table_then_adds_by_name(spark):
+    publish.append_table(spark.createDataFrame([Row(a=1, b="x")]), "append_probe")
+    out = publish.append_table(spark.createDataFrame([Row(b="y", a=2)]), "append_probe")
+    assert sorted((r.a, r.b) for r in out.collect()) == [(1, "x"), (2, "y")]
+
+
+def test_interval_sums_with_far_off_dates(spark):
+    day = lambda year, month, d, hour=0: dt.datetime(year, month, d, hour)
+    events = spark.createDataFrame([Row(k=1, t=t, v=v) for t, v in (
+        (day(2026, 1, 1, 5), 1), (day(2026, 1, 1, 9), 2), (day(2026, 1, 3), 4), (day(2026, 1, 5, 1), 8),
+        (day(2026, 1, 5, 7), 16), (day(9998, 12, 31), 32))])
+    intervals = spark.createDataFrame([
+        Row(k=1, a=day(2026, 1, 1, 9), b=day(2026, 1, 5, 7)), Row(k=1, a=day(2026, 1, 5, 2), b=day(9999, 1, 1)),
+        Row(k=1, a=day(2026, 1, 2), b=None), Row(k=2, a=day(2026, 1, 1), b=None)])
+    names = {"time": "t", "value": "v", "start": "a", "sum_name": "s", "last_name": "last"}
+    closed = sum_in_intervals(events, intervals, ["k"], end="b", **names)
+    assert {(r.k, r.a): r.s for r in closed.collect()} == {
+        (1, day(2026, 1, 1, 9)): 14, (1, day(2026, 1, 5, 2)): 48, (1, day(2026, 1, 2)): 60, (2, day(2026, 1, 1)): None}
+    onwards = sum_in_intervals(events, intervals.drop("b"), ["k"], **names)
+    assert sorted(r.s or 0 for r in onwards.collect()) == [0, 48, 60, 62]

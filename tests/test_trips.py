@@ -7,6 +7,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shelfwise.functions.time import ceil_epoch
+from shelfwise.operators.publish import read_published, write_table
 from shelfwise.plans import trips
 from tests.conftest import assert_matches_reference, data_root
 
@@ -42,3 +43,24 @@ def test_fare_model_beats_mean_and_scoring_keeps_every_trip(spark, sf_mid):
     err = scored.agg(F.sqrt(F.avg((F.col("fare_amount") - F.col("prediction")) ** 2)),
                      F.stddev_pop("fare_amount")).collect()[0]
     assert err[0] < err[1]
+
+
+def test_refreshing_one_period_gives_the_table_of_a_full_run(spark, sf_mid):
+    everything = trips._trips(spark, sf_mid)
+    day = everything.agg(F.date_trunc("day", F.percentile_approx(F.unix_timestamp("tpep_pickup_datetime"), 0.5)
+                                      .cast("timestamp"))).first()[0]
+    start, end = str(day), str(day + dt.timedelta(days=1))
+    full = [sorted(map(tuple, job(spark, sf_mid).collect()), key=str)
+            for job in (trips.trip_pickup_features_job, trips.trip_dropoff_features_job)]
+    for name, columns, measure in (
+            ("trip_pickup_features", trips.PICKUP_COLUMNS, "count_trips_window_1h_pickup_zip"),
+            ("trip_dropoff_features", trips.DROPOFF_COLUMNS, "count_trips_window_30m_dropoff_zip")):
+        stored = read_published(spark, name).select(*columns)
+        inside = (F.col("ts") >= F.unix_timestamp(F.lit(start).cast("timestamp"))) & (
+            F.col("ts") < F.unix_timestamp(F.lit(end).cast("timestamp")))
+        assert stored.filter(inside).count() > 0
+        stale = stored.withColumn(measure, F.when(inside, F.lit(0).cast("bigint")).otherwise(F.col(measure)))
+        write_table(stale, name, partition_by=["yyyy_mm"])
+    refreshed = [sorted(map(tuple, table.collect()), key=str) for table in trips.refresh_features(everything, start, end)]
+    for got, want in zip(refreshed, full, strict=True):
+        assert got == [pytest.approx(row) for row in want]
