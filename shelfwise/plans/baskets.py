@@ -75,51 +75,35 @@ def _within(h: int) -> Column:
     return F.col(RECENCY) <= h
 
 
-def distinct_within(details: DataFrame, keys: Sequence[str], field: str, name: str) -> DataFrame:
-    """Per key, distinct non-NULL ``field`` values with recency <= h, one column per horizon."""
-    keys = list(keys)
-    firsts = (details.filter(F.col(field).isNotNull())
-              .groupBy(*keys, field).agg(F.min(RECENCY).alias("_r")))
-    aggs = [F.count_if(F.col("_r") <= h).cast("bigint").alias(name.format(x=field, h=h)) for h in HORIZONS]
-    return firsts.groupBy(*keys).agg(*aggs)
+def _horizon_metrics(details: DataFrame, keys: Sequence[str], fields: Sequence[str], prefix: str) -> DataFrame:
+    """Per key and horizon: distinct non-NULL values of every field, reordered lines and all lines.
 
-
-def _sums_within(details: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    aggs = []
-    for h in HORIZONS:
-        aggs.append(F.sum(F.when(_within(h), F.col("reordered"))).cast("bigint")
-                    .alias(f"{prefix}_sum_reordered_last_{h}_days"))
-    for h in HORIZONS:
-        aggs.append(F.sum(F.when(_within(h), F.lit(1))).cast("bigint").alias(f"{prefix}_sum_1_last_{h}_days"))
-    return details.groupBy(*keys).agg(*aggs)
+    One pass over the lines: each becomes a row per field, these shrink to one row per
+    value with its smallest recency, and all counts are taken from those. The line sums
+    ride on the rows of the first field.
+    """
+    values = [F.struct(F.lit(i).alias("field"), F.col(f).cast("bigint").alias("value")) for i, f in enumerate(fields)]
+    summed = {f"{prefix}_sum_reordered_last_{h}_days": F.when(_within(h), F.col("reordered")) for h in HORIZONS}
+    summed |= {f"{prefix}_sum_1_last_{h}_days": F.when(_within(h), F.lit(1)) for h in HORIZONS}
+    rows = details.select(*keys, RECENCY, "reordered", F.explode(F.array(*values)).alias("_of"))
+    per_value = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys], "_of").agg(
+        F.min(RECENCY).alias("_r"),
+        *[F.sum(F.when(F.col("_of.field") == 0, value)).alias(name) for name, value in summed.items()])
+    counts = [F.count_if((F.col("_of.field") == i) & F.col("_of.value").isNotNull() & (F.col("_r") <= h)).cast("bigint")
+              .alias(f"{prefix}_cnt_distinct_{f}_last_{h}_days") for i, f in enumerate(fields) for h in HORIZONS]
+    return per_value.groupBy(*[F.col(f"_{k}").alias(k) for k in keys]).agg(
+        *counts, *[F.sum(name).cast("bigint").alias(name) for name in summed])
 
 
 def global_metrics_row(details: DataFrame) -> DataFrame:
     """One row: distinct orders, users, products, departments and aisles per horizon."""
-    p = prior(details)
-    parts = []
-    for field in ("order_id", "user_id", "product_id", "department_id", "aisle_id"):
-        firsts = p.filter(F.col(field).isNotNull()).groupBy(field).agg(F.min(RECENCY).alias("_r"))
-        parts.append(firsts.agg(*[F.count_if(F.col("_r") <= h).cast("bigint")
-                                  .alias(f"global_cnt_distinct_{field}_last_{h}_days") for h in HORIZONS]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.crossJoin(F.broadcast(part))
-    return out
+    fields = ("order_id", "user_id", "product_id", "department_id", "aisle_id")
+    out = _horizon_metrics(prior(details), [], fields, "global")
+    return out.select(*[c for c in out.columns if "_cnt_" in c])
 
 
 def product_metrics(details: DataFrame) -> DataFrame:
-    p = prior(details)
-    orders = distinct_within(p, ["product_id"], "order_id", "product_cnt_distinct_{x}_last_{h}_days")
-    users = distinct_within(p, ["product_id"], "user_id", "product_cnt_distinct_{x}_last_{h}_days")
-    sums = _sums_within(p, ["product_id"], "product")
-    out = orders.join(users, "product_id").join(sums, "product_id")
-    cols = ["product_id"]
-    cols += [f"product_cnt_distinct_order_id_last_{h}_days" for h in HORIZONS]
-    cols += [f"product_cnt_distinct_user_id_last_{h}_days" for h in HORIZONS]
-    cols += [f"product_sum_reordered_last_{h}_days" for h in HORIZONS]
-    cols += [f"product_sum_1_last_{h}_days" for h in HORIZONS]
-    return out.select(*cols)
+    return _horizon_metrics(prior(details), ["product_id"], ("order_id", "user_id"), "product")
 
 
 def latest_category(details: DataFrame) -> DataFrame:
@@ -130,22 +114,8 @@ def latest_category(details: DataFrame) -> DataFrame:
 
 
 def user_metrics(details: DataFrame) -> DataFrame:
-    p = prior(details)
-    fields = ("order_id", "product_id", "department_id", "aisle_id")
-    out = None
-    for field in fields:
-        part = distinct_within(p, ["user_id"], field, "user_cnt_distinct_{x}_last_{h}_days")
-        out = part if out is None else out.join(part, "user_id", "full")
-    users = p.select("user_id").distinct()
-    sums = _sums_within(p, ["user_id"], "user")
-    out = users.join(out, "user_id", "left").join(sums, "user_id")
-    cols = ["user_id"]
-    for field in fields:
-        cols += [F.coalesce(F.col(f"user_cnt_distinct_{field}_last_{h}_days"), F.lit(0)).cast("bigint")
-                 .alias(f"user_cnt_distinct_{field}_last_{h}_days") for h in HORIZONS]
-    cols += [f"user_sum_reordered_last_{h}_days" for h in HORIZONS]
-    cols += [f"user_sum_1_last_{h}_days" for h in HORIZONS]
-    return out.select(*cols)
+    known = prior(details).filter(F.col("user_id").isNotNull())
+    return _horizon_metrics(known, ["user_id"], ("order_id", "product_id", "department_id", "aisle_id"), "user")
 
 
 def product_features(details: DataFrame) -> DataFrame:

@@ -49,3 +49,8 @@ def test_shelf_chain_shuffles_the_panel_once(spark, sf_small):
     assert plan.count("Exchange hashpartitioning(store_id, sku") <= 2
     assert "Python" not in plan and "Pandas" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_basket_metrics_read_the_lines_once(spark, sf_small):
+    for job in (baskets.basket_global_metrics_job, baskets.product_horizon_metrics_job, baskets.user_horizon_metrics_job):
+        assert _plan(job(spark, sf_small)).split("== Initial Plan ==")[-1].count("basket_lines.parquet") == 1
