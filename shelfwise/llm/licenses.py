@@ -1,9 +1,11 @@
-"""License notices in texts: an exact set-similarity join of text lines with templates.
-
-A line matches a template when it holds at least CONTAINMENT of the template's
-distinct words. Template words are ordered by how many lines of all texts hold
-them, rarest first. A line that misses fewer than ``k`` words of a template holds
-one of its first ``k``, so only those are joined (prefix filter); lines with too few
+"""License notices in texts: an exact set-similarity join of text passages with templates.
+
+Passages are the lines of a text and, for notices wrapped over several lines, the
+words around each line break, as many on either side as the longest template has.
+A passage matches a template when it holds at least CONTAINMENT of the template's
+distinct words. Template words are ordered by how many passages of all texts hold
+them, rarest first. A passage that misses fewer than ``k`` words of a template holds
+one of its first ``k``, so only those are joined (prefix filter); passages with too few
 words (length filter), or whose first match stands too late in the order to leave
 enough (positional filter), drop out before the whole sets are compared. Everything
 runs as DataFrame operations.
@@ -11,6 +13,7 @@ runs as DataFrame operations.
 
 from __future__ import annotations
 
+import re
 import string
 from functools import reduce
 
@@ -60,30 +63,47 @@ def _once(value: Column, use) -> Column:
     return F.inline(F.transform(F.array(value), use))
 
 
-def _lines(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each line's distinct words: their number, and those that any template has."""
+def _passages(docs: DataFrame, vocabulary: list[str], longest: int, least: int) -> DataFrame:
+    """The template words of each line, and of the ``longest`` words before and after the
+    break that ends it, where there are ``least`` or more: (doc_id, at, wrapped, words)."""
     known = F.array(*map(F.lit, vocabulary))
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .select("doc_id", "at", _once(F.array_distinct(F.split(F.lower("line"), BETWEEN)), lambda words: F.struct(
-                F.size(words).alias("n"), F.array_intersect(words, known).alias("words")))))
+
+    def line(words: Column) -> Column:
+        tail = F.slice(words, F.greatest(F.size(words) - longest, F.lit(1)), longest + 1)
+        return F.struct(F.array_intersect(words, known).alias("words"), F.array_intersect(tail, known).alias("tail"),
+                        F.array_remove(F.slice(words, 1, longest + 1), "").alias("head"))
+
+    def passages(lines: Column) -> Column:
+        def around(one: Column, at: Column) -> Column:
+            # Each further line of a wrapped notice has a word of it or more.
+            following = F.slice(F.flatten(F.slice(lines, at + 2, longest)["head"]), 1, longest)
+            wrapped = F.when(F.size(one["tail"]) > 0, F.array_union(one["tail"], F.array_intersect(following, known)))
+            return F.array(F.struct(at.alias("at"), F.lit(False).alias("wrapped"), one["words"].alias("words")),
+                           F.struct(at.alias("at"), F.lit(True).alias("wrapped"), wrapped.alias("words")))
+        return F.filter(F.flatten(F.transform(lines, around)), lambda passage: F.size(passage["words"]) >= least)
+
+    lines = F.transform(F.split("text", "\n"), lambda text: F.transform(F.array(F.split(F.lower(text), BETWEEN)), line)[0])
+    return docs.select("doc_id", F.inline(F.flatten(F.transform(F.array(lines), passages))))
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
     """(doc_id, line, label, containment) of every line of ``text`` that holds CONTAINMENT of
-    a template's words or more. Null and empty texts have none."""
+    a template's words or more, or where a wrapped notice that does begins. Null and empty
+    texts have none."""
     templates = _templates(docs.sparkSession)
-    vocabulary = sorted({w for r in templates.select("words").collect() for w in r["words"]})
-    lines = _lines(docs, vocabulary)
-    seen = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("lines"))
+    known = templates.select("words", "least").collect()
+    longest = max(len(re.findall(WORD, text.lower())) for _, text in TEMPLATES)
+    passages = _passages(docs, sorted({w for r in known for w in r["words"]}), longest, min(r["least"] for r in known))
+    seen = passages.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("passages"))
     ranked = (templates.select("*", F.explode("words").alias("word")).join(F.broadcast(seen), "word", "left")
               .withColumn("place", F.row_number().over(
-                  Window.partitionBy("template").orderBy(F.coalesce("lines", F.lit(0)), "word"))))
+                  Window.partitionBy("template").orderBy(F.coalesce("passages", F.lit(0)), "word"))))
     # One row for each word at the head of a template: as bounded as the list of templates.
-    heads = ranked.where("place <= length - least + 1").drop("lines")
+    heads = ranked.where("place <= length - least + 1").drop("passages")
     shared = F.size(F.array_intersect("words", "template_words"))
-    return (lines.where(F.size("words") > 0).select("*", F.explode("words").alias("word"))
+    return (passages.select("*", F.explode("words").alias("word"))
             .join(F.broadcast(heads.withColumnRenamed("words", "template_words")), "word")
-            .where("n >= least").where("length - place + 1 >= least - (place - 1)")
+            .where("length - place + 1 >= least - (place - 1)")
             .where(F.size("words") >= F.col("least"))
             .withColumn("containment", shared / F.col("length")).where(shared >= F.col("least"))
             .groupBy("doc_id", F.col("at").alias("line"), "label").agg(F.max("containment").alias("containment")))

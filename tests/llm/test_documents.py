@@ -163,6 +163,23 @@ def test_license_report(docs, texts):
     assert found[texts.index("")][1:] == (0, 0, None, None, "", "", 0.0)
 
 
+def license_labels(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.labels.split(",") for r in licenses.scan_licenses(table).orderBy("doc_id").collect()]
+
+
+def test_wrapped_license_notices(spark):
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    lgpl = ("This library is free software; you can redistribute it and/or\n"
+            "modify it under the terms of the GNU Lesser General Public\n"
+            "License as published by the Free Software Foundation; either")
+    narrow = "\r\n".join(["Redistribution and", "use in source", "and binary forms,", "with or without", "modification, are", "permitted"])
+    apart = "Redistribution and use in source\n" + "some other words stand here\n" * 5 + "and binary forms, with or without modification"
+    found = license_labels(spark, [bsd, lgpl, narrow, apart])
+    assert found[0] == found[2] == ["bsd"] and "lgpl" in found[1] and found[3] == [""]
+
+
 def test_toxicity_of_unseen_documents(spark):
     """Made-up harmless words; "grobnik" stands for an insult."""
     rng = random.Random(3)
