@@ -3,12 +3,14 @@
 Passages are the lines of a text and, for notices wrapped over several lines, the
 words around each line break, as many on either side as the longest template has.
 A passage matches a template when it holds at least CONTAINMENT of the template's
-distinct words. Template words are ordered by how many passages of all texts hold
-them, rarest first. A passage that misses fewer than ``k`` words of a template holds
-one of its first ``k``, so only those are joined (prefix filter); passages with too few
-words (length filter), or whose first match stands too late in the order to leave
-enough (positional filter), drop out before the whole sets are compared. Everything
-runs as DataFrame operations.
+distinct words, among them those that tell its license from others; where it also
+matches a template with all these words and more, only that one counts.
+
+Template words are ordered by how many passages of all texts hold them, rarest first.
+A passage that misses fewer than ``k`` words of a template holds one of its first ``k``,
+so only those are joined (prefix filter); passages with too few words (length filter),
+or whose first match stands too late in the order to leave enough (positional filter),
+drop out before the whole sets are compared. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -27,21 +29,23 @@ BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
-#: Lines by which common licenses are granted, with the label each adds.
+#: Lines by which common licenses are granted, with the label each adds and the words
+#: that tell it from others, without which a passage doesn't match.
 TEMPLATES = [
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "under the terms of the GNU General Public License as published by"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License as published by"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc0", "Dedicated to the public domain under CC0 1.0 Universal"),
-    ("proprietary", "All rights reserved"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy", "granted"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu"),
+    ("gpl", "under the terms of the GNU General Public License as published by", "gnu"),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3", "gnu lesser"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by", "gnu lesser"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla"),
+    ("cc-by", "Licensed under CC BY 4.0", "cc by"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
+    ("cc0", "Dedicated to the public domain under CC0 1.0 Universal", "cc0"),
+    ("proprietary", "All rights reserved", "reserved"),
 ]
 
 
@@ -50,10 +54,13 @@ def _lower(text: Column) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    rows = spark.createDataFrame([(k, label, text) for k, (label, text) in enumerate(TEMPLATES)],
-                                 "template int, label string, text string")
+    sets = [set(re.findall(WORD, text.lower())) for _, text, _ in TEMPLATES]
+    rows = spark.createDataFrame(
+        [(k, label, text, needed.split(), [n for n, more in enumerate(sets) if sets[k] < more])
+         for k, (label, text, needed) in enumerate(TEMPLATES)],
+        "template int, label string, text string, needed array<string>, narrower array<int>")
     words = F.array_distinct(F.regexp_extract_all(_lower(F.col("text")), F.lit(WORD), F.lit(0)))
-    return rows.select("template", "label", words.alias("words"), F.size(words).alias("length"),
+    return rows.select("template", "label", "needed", "narrower", words.alias("words"), F.size(words).alias("length"),
                        F.ceil(F.size(words) * CONTAINMENT).cast("int").alias("least"))
 
 
@@ -92,7 +99,7 @@ def find_notices(docs: DataFrame) -> DataFrame:
     texts have none."""
     templates = _templates(docs.sparkSession)
     known = templates.select("words", "least").collect()
-    longest = max(len(re.findall(WORD, text.lower())) for _, text in TEMPLATES)
+    longest = max(len(re.findall(WORD, text.lower())) for _, text, _ in TEMPLATES)
     passages = _passages(docs, sorted({w for r in known for w in r["words"]}), longest, min(r["least"] for r in known))
     seen = passages.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("passages"))
     ranked = (templates.select("*", F.explode("words").alias("word")).join(F.broadcast(seen), "word", "left")
@@ -101,12 +108,18 @@ def find_notices(docs: DataFrame) -> DataFrame:
     # One row for each word at the head of a template: as bounded as the list of templates.
     heads = ranked.where("place <= length - least + 1").drop("passages")
     shared = F.size(F.array_intersect("words", "template_words"))
-    return (passages.select("*", F.explode("words").alias("word"))
-            .join(F.broadcast(heads.withColumnRenamed("words", "template_words")), "word")
-            .where("length - place + 1 >= least - (place - 1)")
-            .where(F.size("words") >= F.col("least"))
-            .withColumn("containment", shared / F.col("length")).where(shared >= F.col("least"))
-            .groupBy("doc_id", F.col("at").alias("line"), "label").agg(F.max("containment").alias("containment")))
+    matches = (passages.select("*", F.explode("words").alias("word"))
+               .join(F.broadcast(heads.withColumnRenamed("words", "template_words")), "word")
+               .where("length - place + 1 >= least - (place - 1)")
+               .where(F.size("words") >= F.col("least"))
+               .withColumn("containment", shared / F.col("length")).where(shared >= F.col("least"))
+               .where(F.size(F.array_except("needed", "words")) == 0))
+    # At most one match of each template.
+    competing = matches.groupBy("doc_id", "at", "wrapped").agg(
+        F.collect_set(F.struct("template", "label", "containment", "narrower")).alias("found"))
+    narrowest = F.filter("found", lambda one: ~F.arrays_overlap(one["narrower"], F.col("found.template")))
+    return (competing.select("doc_id", F.col("at").alias("line"), F.inline(narrowest))
+            .groupBy("doc_id", "line", "label").agg(F.max("containment").alias("containment")))
 
 
 def find_phrases(docs: DataFrame) -> DataFrame:

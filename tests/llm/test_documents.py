@@ -180,6 +180,14 @@ def test_wrapped_license_notices(spark):
     assert found[0] == found[2] == ["bsd"] and "lgpl" in found[1] and found[3] == [""]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    texts = ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Licensed under CC BY-\nSA 4.0", "Released under the BSD License",
+             "under the terms of the GNU General Public License as published by", "Licensed under CC BY 4.0\nLicensed under CC BY-NC 4.0"]
+    assert license_labels(spark, texts) == [["cc-by-nc"], ["cc-by"], ["cc-by-sa"], [""], ["gpl"], ["cc-by", "cc-by-nc"]]
+    table = spark.createDataFrame([(1, "This work is licensed under the GNU Lesser General Public License, version 3")], "doc_id long, text string")
+    assert [r.label for r in licenses.find_notices(table).collect()] == ["lgpl"]
+
+
 def test_toxicity_of_unseen_documents(spark):
     """Made-up harmless words; "grobnik" stands for an insult."""
     rng = random.Random(3)
