@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwise.llm import licenses, mixture, packing, shingle_join, token_counts, toxicity, word_bpe
 from shelfwise.llm.byte_pieces import VOCABULARY, Pieces
 from shelfwise.llm.storage import ready
@@ -199,6 +200,11 @@ def test_toxicity_of_unseen_documents(spark):
     assert scored and all((r.toxicity >= 0.5) == (r.toxic == 1) for r in scored)
 
 
+def test_no_labels_reject_no_documents(spark, docs, texts, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == len(texts)
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     path = os.path.join(os.environ["TOKENIZER_DIR"], word_bpe.VOCABULARY)
