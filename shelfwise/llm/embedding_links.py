@@ -1,10 +1,11 @@
 """Near-duplicate embeddings from a robust-pruned flat graph.
 
-Vectors go to the shards of their two nearest cluster centres, so shards overlap. Each
+Vectors go to the shards of their two nearest cluster centres or more, so shards overlap. Each
 shard builds a graph; a vector's neighbour lists from its shards are united, and the
 united graph is searched again in every shard: greedily from the medoid to each
 vector, then on through all neighbours in range. Pairs are verified in double
-precision, and a sample compared with all vectors audits how many were found.
+precision, and a sample compared with all vectors audits what share of each one's links
+was found. Shards overlap more until that is enough.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from shelfwise.sources.tables import read_table
 LEAST_COSINE = 0.9
 #: Vectors that cluster centres are fitted on, and that the audit compares, at most.
 FITTED_VECTORS = 20_000
-AUDITED_VECTORS = 200
+AUDITED_VECTORS = 1_000
 LEAST_RECALL = 0.95
 CLUSTER_VECTORS = 8_000
 MOST_CLUSTERS = 1_024
@@ -98,7 +99,7 @@ def _block(table: pa.Table) -> pa.Table:
                      "wanted": [_unit(matrix(table["embedding"])).tobytes()]})
 
 
-def _search(batches, least: float):
+def _search(batches, least: float, every_pair: bool):
     for batch in batches:
         for row in batch.to_pylist():
             read = lambda name, kind: np.frombuffer(row[name], kind)
@@ -112,7 +113,10 @@ def _search(batches, least: float):
             links = np.zeros(len(asked), np.int64)
             for at in range(0, len(asked), 256):
                 some = queries[at:at + 256]
-                query, node = in_range(flat, graph, start, some.astype(np.float32), least - 1e-5)
+                if every_pair:
+                    query, node = np.nonzero(some.astype(np.float32) @ flat.T >= least - 1e-5)
+                else:
+                    query, node = in_range(flat, graph, start, some.astype(np.float32), least - 1e-5)
                 sure = np.concatenate([np.einsum("ij,ij->i", some[query[k:k + 65536]], x[node[k:k + 65536]]) >= least
                                        for k in range(0, len(query), 65536)] or [np.zeros(0, bool)])
                 sure &= ids[node] != asked[query + at]
@@ -144,10 +148,9 @@ def _count_exact(batches, sample):
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(batch["copies"].to_numpy() @ close)], ["vec_id", "exact"])
 
 
-def _found_links(distinct: DataFrame, sample: np.ndarray, overlap: int, work: Workspace) -> DataFrame:
-    """(vec_id, links, reaches) rows of the distinct vectors, several for each."""
-    spark, total = work.spark, distinct.count()
-    centres = fit_centres(sample, min(total // CLUSTER_VECTORS + 1, MOST_CLUSTERS))
+def _found_links(distinct: DataFrame, total: int, centres: np.ndarray, overlap: int, every_pair: bool, work: Workspace) -> DataFrame:
+    """(vec_id, links, reaches) rows of the ``total`` distinct vectors, several for each."""
+    spark = work.spark
     homes = work.save(distinct.mapInArrow(partial(_assign, centres=spark.sparkContext.broadcast(centres), overlap=overlap),
                                           distinct.select("*", F.array().cast("array<int>").alias("homes")).schema), "homes")
     placed = homes.withColumn("cluster", F.explode("homes"))
@@ -163,7 +166,7 @@ def _found_links(distinct: DataFrame, sample: np.ndarray, overlap: int, work: Wo
               .groupBy("cluster", "block").applyInArrow(_block, "cluster int, asked binary, asked_homes binary, wanted binary"))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BLOCK + 1)
     return (blocks.join(work.save(shards, "shards"), "cluster").repartition(tasks)
-            .mapInArrow(partial(_search, least=LEAST_COSINE), "vec_id long, links long, reaches long"))
+            .mapInArrow(partial(_search, least=LEAST_COSINE, every_pair=every_pair), "vec_id long, links long, reaches long"))
 
 
 def link_embeddings(vectors: DataFrame) -> DataFrame:
@@ -172,8 +175,9 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
     Returns (vec_id, n_links, component_id, kept) for every row: other vectors linked
     directly, the smallest vec_id reachable by links, and whether that is its own.
     Vectors that are null, zero or have null or non-finite components link with nothing;
-    all others must have one width. Should the audit find fewer than 95 % of the
-    links of its sample, the search is repeated with more overlap between shards.
+    all others must have one width. While the sampled vectors that have links miss more
+    than 5 % of them on average, each counting once, the search is repeated with twice
+    the overlap between shards, and at last with all pairs compared.
     """
     spark = vectors.sparkSession
     with Workspace(spark, "embedding-links") as work:
@@ -186,13 +190,17 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
         audit = (picked["vec_id"].to_numpy()[:AUDITED_VECTORS], sample[:AUDITED_VECTORS])
         exact = work.save(distinct.mapInArrow(partial(_count_exact, sample=spark.sparkContext.broadcast(audit)),
                                               "vec_id long, exact long").groupBy("vec_id").agg(F.sum("exact").alias("exact")), "audit")
-        for overlap in (2, 3, 5):
-            found = work.save(_found_links(distinct, sample, overlap, work), "found")
+        total = distinct.count()
+        centres = fit_centres(sample, min(total // CLUSTER_VECTORS + 1, MOST_CLUSTERS))
+        overlap, every_pair = min(2, len(centres)), False
+        while True:
+            found = work.save(_found_links(distinct, total, centres, overlap, every_pair, work), "found")
             links = work.save(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "links")
-            seen, due = exact.join(links, "vec_id").agg(F.sum("links"), F.sum("exact")).first()
-            if (seen or 0) >= LEAST_RECALL * (due or 0):
+            recall = exact.where("exact > 0").join(links, "vec_id").agg(F.avg(F.col("links") / F.col("exact"))).first()[0]
+            if every_pair or recall is None or recall >= LEAST_RECALL:
                 break
-            logging.getLogger(__name__).warning("%s of %s sampled links found with %s shards a vector", seen, due, overlap)
+            logging.getLogger(__name__).warning("%.3f of a vector's links found with %s shards a vector", recall, overlap)
+            overlap, every_pair = min(2 * overlap, len(centres)), overlap == len(centres)
         groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("reaches").alias("b")), work)
         per_vector = distinct.join(links, "vec_id").join(groups.withColumnRenamed("node", "vec_id"), "vec_id").select(
             "embedding", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component")

@@ -63,3 +63,20 @@ def test_embedding_groups(vectors):
     assert (links <= close.sum(1) - 1).all()
     assert links.sum() >= 0.95 * (close.sum() - len(rows))
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 920, 940, 960))
+
+
+def test_small_groups_beside_a_large_one(spark, monkeypatch):
+    """Pairs with a cosine of 0.92 over 120 clusters, and one large group of near copies.
+    Centres fitted to so few vectors would lie on them, so theirs are random."""
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    centres = unit(rng.normal(size=(120, 64)))
+    monkeypatch.setattr(embedding_links, "fit_centres", lambda *_: centres)
+    first = unit(rng.normal(size=(1_000, 64)))
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(1, keepdims=True) * first)
+    large = first[0] + 0.01 * rng.normal(size=(500, 64))
+    x = np.concatenate([first, 0.92 * first + np.sqrt(1 - 0.92 ** 2) * aside, large])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    links = dict(embedding_links.link_embeddings(table).select("vec_id", "n_links").collect())
+    assert np.mean([links[i] > 0 for i in range(1, 2_000)]) >= 0.95
