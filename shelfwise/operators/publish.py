@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import warehouse_root
+from shelfwise.sources.tables import source_tag
 
 DATABASE = "shelfwise"
 
@@ -110,21 +111,25 @@ def _newest_version(spark: SparkSession, root: str) -> str | None:
     return posixpath.join(root, max(s.getPath().getName() for s in fs.listStatus(marks)))
 
 
-def save_models(spark: SparkSession, name: str, parts: dict) -> str:
-    """Save the parts of one fit (models, or writers of the tables that belong to them)
-    in a folder of their own, so that fits running at the same time don't meet. The fit
-    counts as saved once its mark is written."""
+def _models_root(spark: SparkSession, name: str, source_dir: str) -> str:
+    return posixpath.join(table_location(spark, "_models"), name, source_tag(source_dir))
+
+
+def save_models(spark: SparkSession, name: str, source_dir: str, parts: dict) -> str:
+    """Save the parts of one fit on ``source_dir`` (models, or writers of the tables that
+    belong to them) in a folder of their own, so that fits running at the same time don't
+    meet. The fit counts as saved once its mark is written."""
     version = _new_version()
-    root = posixpath.join(table_location(spark, "_models"), name)
+    root = _models_root(spark, name, source_dir)
     for part, model in parts.items():
         model.save(posixpath.join(root, version, part))
     _mark_saved(spark, root, version)
     return posixpath.join(root, version)
 
 
-def newest_models(spark: SparkSession, name: str) -> str | None:
-    """Folder of the newest complete fit saved under ``name``, if any."""
-    return _newest_version(spark, posixpath.join(table_location(spark, "_models"), name))
+def newest_models(spark: SparkSession, name: str, source_dir: str) -> str | None:
+    """Folder of the newest complete fit on ``source_dir`` saved under ``name``, if any."""
+    return _newest_version(spark, _models_root(spark, name, source_dir))
 
 
 def append_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -207,21 +207,24 @@ def class_balance(examples: DataFrame) -> DataFrame:
 WIDE_BUCKETS = (1000, 100, 1000)
 
 
-def hashed_features(examples: DataFrame, buckets: Sequence[int] = WIDE_BUCKETS) -> DataFrame:
-    """Stable hash buckets for user, product and the (user, product) cross."""
+def wide_buckets(buckets: Sequence[int] = WIDE_BUCKETS) -> dict[str, Column]:
+    """Stable hash buckets for user, product and the (user, product) cross, by column name."""
     ub, pb, cb = buckets
-    return examples.select(
-        "user_id", "product_id", "label",
-        F.pmod(F.xxhash64("user_id"), F.lit(ub)).cast("int").alias("user_bucket"),
-        F.pmod(F.xxhash64("product_id"), F.lit(pb)).cast("int").alias("product_bucket"),
-        F.pmod(F.xxhash64("user_id", "product_id"), F.lit(cb)).cast("int").alias("cross_bucket"))
+    return {"user_bucket": F.pmod(F.xxhash64("user_id"), F.lit(ub)).cast("int"),
+            "product_bucket": F.pmod(F.xxhash64("product_id"), F.lit(pb)).cast("int"),
+            "cross_bucket": F.pmod(F.xxhash64("user_id", "product_id"), F.lit(cb)).cast("int")}
+
+
+def hashed_features(examples: DataFrame, buckets: Sequence[int] = WIDE_BUCKETS) -> DataFrame:
+    """The examples' ids and label with their hash buckets."""
+    return examples.select("user_id", "product_id", "label", *[c.alias(k) for k, c in wide_buckets(buckets).items()])
 
 
 # Target shares of the train, validation and test sets.
 SPLIT_SHARES = (0.6, 0.2, 0.2)
 
 
-def stratified_split(examples: DataFrame, shares: Sequence[float] = SPLIT_SHARES) -> DataFrame:
+def split_name(shares: Sequence[float] = SPLIT_SHARES) -> Column:
     """Repeatable train/validation/test assignment from a hash of the pair and label.
 
     Each label's rows are split by the same uniform hash, so every label gets
@@ -229,8 +232,12 @@ def stratified_split(examples: DataFrame, shares: Sequence[float] = SPLIT_SHARES
     """
     u = hash_unit(F.col("user_id"), F.col("product_id"), F.col("label"))
     a, b = shares[0], shares[0] + shares[1]
-    split = F.when(u < a, "train").when(u < b, "validation").otherwise("test")
-    return examples.select("user_id", "product_id", "label", split.alias("split"))
+    return F.when(u < a, "train").when(u < b, "validation").otherwise("test")
+
+
+def stratified_split(examples: DataFrame, shares: Sequence[float] = SPLIT_SHARES) -> DataFrame:
+    """The examples' ids and label with the set each belongs to."""
+    return examples.select("user_id", "product_id", "label", split_name(shares).alias("split"))
 
 
 def average_precision_at_k(scored: DataFrame, k: int = 10, user: str = "user_id", item: str = "product_id",

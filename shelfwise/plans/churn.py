@@ -125,9 +125,9 @@ def _macro_f1(scored: DataFrame) -> tuple[float, float]:
     return float(row.f1), float(row.accuracy)
 
 
-def classifier_sweep(spark: SparkSession, examples: DataFrame) -> DataFrame:
+def classifier_sweep(spark: SparkSession, examples: DataFrame, source_dir: str) -> DataFrame:
     """Train every family's settings, keep each family's best trial by validation F1
-    (ties: the earlier trial) and save them with this report."""
+    (ties: the earlier trial) and save them with this report as the models of ``source_dir``."""
     data = with_validation_split(examples).cache()
     train = data.filter(F.col("split") == "train")
     valid = data.filter(F.col("split") == "validation")
@@ -143,17 +143,18 @@ def classifier_sweep(spark: SparkSession, examples: DataFrame) -> DataFrame:
         rows.append((family, len(trials), best[0], best[1], best[2]))
     data.unpersist()
     report = spark.createDataFrame(rows, "family string, trials int, best_trial int, f1 double, accuracy double")
-    save_models(spark, MODELS, {**chosen, "report": report.write})
+    save_models(spark, MODELS, source_dir, {**chosen, "report": report.write})
     return report
 
 
-def churn_ensemble(spark: SparkSession, examples: DataFrame, sweep: DataFrame) -> DataFrame:
-    """Score held-out shoppers with each family's saved model, combine by votes,
+def churn_ensemble(spark: SparkSession, examples: DataFrame, source_dir: str) -> DataFrame:
+    """Score held-out shoppers with each family's model saved for ``source_dir``, combine by votes,
     store the predictions and evaluate members and ensembles."""
+    saved = newest_models(spark, MODELS, source_dir)
+    sweep = spark.read.parquet(posixpath.join(saved, "report"))
     ranked = [r.family for r in sweep.orderBy(F.col("f1").desc(), F.col("family")).collect()]
     valid = with_validation_split(examples).filter(F.col("split") == "validation")
     scored = valid.select("user_id", LABEL, *FEATURES)
-    saved = newest_models(spark, MODELS)
     for family in ranked:
         model = PipelineModel.load(posixpath.join(saved, family))
         scored = model.transform(scored).withColumn(family, F.col("prediction").cast("int")).drop(
@@ -200,14 +201,13 @@ def classification_metrics_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def classifier_sweep_job(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
-    return classifier_sweep(spark, _examples(spark, source_dir))
+    return classifier_sweep(spark, _examples(spark, source_dir), source_dir)
 
 
 def churn_ensemble_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Combine the saved churn models; they are trained first only where there are none."""
     prepare(spark)
     examples = _examples(spark, source_dir)
-    if newest_models(spark, MODELS) is None:
-        classifier_sweep(spark, examples)
-    report = spark.read.parquet(posixpath.join(newest_models(spark, MODELS), "report"))
-    return churn_ensemble(spark, examples, report)
+    if newest_models(spark, MODELS, source_dir) is None:
+        classifier_sweep(spark, examples, source_dir)
+    return churn_ensemble(spark, examples, source_dir)

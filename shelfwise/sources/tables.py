@@ -6,6 +6,7 @@ jobs apply afterwards are pushed into the file scan by Catalyst.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ def table_path(source_dir: str, name: str) -> str:
     return posixpath.join(source_dir.rstrip("/"), f"{name}.parquet")
 
 
+def source_tag(source_dir: str) -> str:
+    """Short stable name for a source folder, so each source has its own state and models."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan a source table by name, or a catalog table when ``source_dir`` is empty."""
     if not source_dir:

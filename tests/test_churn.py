@@ -51,7 +51,7 @@ def test_sweep_and_ensemble(spark):
                                                "random_forest"]
     assert all(r.trials >= 1 and 0 <= r.f1 <= 1 and 0 <= r.accuracy <= 1 for r in sweep)
     examples = churn._examples(spark, src)
-    out = churn.churn_ensemble(spark, examples, spark.createDataFrame(sweep)).collect()
+    out = churn.churn_ensemble(spark, examples, src).collect()
     assert len(out) == 9
     for r in out:
         for v in (r.accuracy, r.precision, r.recall, r.f1):

@@ -36,7 +36,7 @@ def test_fare_model_beats_mean_and_scoring_keeps_every_trip(spark, sf_mid):
     assert report["train"].rows + report["test"].rows == total
     assert 0.2 <= report["test"].rows / total <= 0.3
     assert report["test"].rmse < report["test"].baseline_rmse
-    scored = trips.score_batch(spark, keys)
+    scored = trips.score_batch(spark, keys, sf_mid)
     assert scored.count() == total
     assert scored.filter(F.col("prediction").isNull()).count() == 0
     assert scored.drop("prediction").exceptAll(keys).count() == 0
@@ -64,3 +64,46 @@ def test_refreshing_one_period_gives_the_table_of_a_full_run(spark, sf_mid):
     refreshed = [sorted(map(tuple, table.collect()), key=str) for table in trips.refresh_features(everything, start, end)]
     for got, want in zip(refreshed, full, strict=True):
         assert got == [pytest.approx(row) for row in want]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_refresh_gives_the_tables_of_a_full_run(spark, folder):
+    everything = trips._trips(spark, f"{data_root()}/{folder}")
+    want = []
+    for side, time, features in (("pickup", "tpep_pickup_datetime", trips.pickup_features),
+                                 ("dropoff", "tpep_dropoff_datetime", trips.dropoff_features)):
+        want += [(side, r.asDict()) for r in features(everything.filter(F.col(time) < trips.REFRESH_END)).collect()]
+    for _ in range(2):
+        found = trips.trip_feature_refresh_job(spark, f"{data_root()}/{folder}").collect()
+        assert len({(r.feature_set, r.zip, r.ts) for r in found}) == len(found) == len(want)
+        rows = {(r.feature_set, r.zip, r.ts): r for r in found}
+        for side, row in want:
+            got = rows[side, row["zip"], row["ts"]]
+            assert {k: got[k] for k in row} == pytest.approx(row)
+
+
+def test_known_features_end_before_the_trip_begins(spark):
+    def at(hour, minute, second=0):
+        return dt.datetime(2026, 1, 5, hour, minute, second)
+
+    made = [(at(9, 5), at(9, 40), 1.0, 10.0, 1, 2), (at(9, 50), at(10, 1), 2.0, 30.0, 1, 1), (at(10, 14, 59), at(10, 20), 3.0, 99.0, 1, 2),
+            (at(10, 15), at(10, 30), 4.0, 50.0, 1, 3), (at(10, 15), at(10, 30), 4.0, 50.0, 1, 3), (at(23, 0), at(23, 1), 5.0, 7.0, None, 2)]
+    table = spark.createDataFrame(made, "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, trip_distance double, "
+                                        "fare_amount double, pickup_zip int, dropoff_zip int")
+    rows = {r.trip_distance: r for r in trips.known_training_set(
+        table, trips.pickup_features(table), trips.dropoff_features(table)).collect()}
+    assert len(rows) == 5
+    assert rows[1.0].pickup_feature_ts is None and rows[1.0].mean_fare_window_1h_pickup_zip is None
+    end = lambda *time: int(at(*time).replace(tzinfo=dt.timezone.utc).timestamp())
+    assert (rows[3.0].pickup_feature_ts, rows[3.0].mean_fare_window_1h_pickup_zip) == (end(10, 0), 20.0)
+    # The window that ends at 10:15 holds the trips of 9:50 and 10:14:59, but none of 10:15.
+    assert (rows[4.0].pickup_feature_ts, rows[4.0].mean_fare_window_1h_pickup_zip) == (end(10, 15), 64.5)
+    assert (rows[3.0].dropoff_feature_ts, rows[3.0].count_trips_window_30m_dropoff_zip) == (end(10, 0), 1)
+    assert rows[4.0].dropoff_feature_ts is None
+    assert rows[5.0].pickup_feature_ts is None and rows[5.0].dropoff_feature_ts == end(10, 30)
+
+
+def test_a_model_scores_only_its_own_source(spark, sf_small, sf_mid):
+    trips.fare_batch_scoring_job(spark, sf_small).count()
+    small = trips.newest_models(spark, trips.FARE_MODEL, sf_small)
+    assert small and small != trips.newest_models(spark, trips.FARE_MODEL, sf_mid)
