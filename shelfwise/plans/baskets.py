@@ -106,6 +106,21 @@ def product_metrics(details: DataFrame) -> DataFrame:
     return _horizon_metrics(prior(details), ["product_id"], ("order_id", "user_id"), "product")
 
 
+def product_pairs(details: DataFrame) -> DataFrame:
+    """Per pair of products, the distinct prior orders that hold both, within each horizon.
+
+    Pairs are made inside each order, from its distinct products, and summed before they
+    are shuffled; lines never meet by product, so a popular one costs no more than others.
+    """
+    orders = prior(details).groupBy("order_id").agg(F.min(RECENCY).alias(RECENCY),
+                                                    F.sort_array(F.collect_set("product_id")).alias("_products"))
+    firsts = orders.select(RECENCY, "_products", F.posexplode("_products").alias("_at", "product_id_a"))
+    # Row by row, so that a huge order never has all its pairs in memory.
+    pairs = firsts.select(RECENCY, "product_id_a", F.explode(F.slice("_products", F.col("_at") + 2, F.size("_products"))).alias("product_id_b"))
+    return pairs.groupBy("product_id_a", "product_id_b").agg(
+        *[F.count_if(_within(h)).cast("bigint").alias(f"pair_cnt_distinct_order_id_last_{h}_days") for h in HORIZONS])
+
+
 def latest_category(details: DataFrame) -> DataFrame:
     """Aisle and department of each product's most recent prior line."""
     best = latest_per_key(prior(details), ["product_id"], ["order_id", "add_to_cart_order"],
@@ -407,3 +422,9 @@ def interaction_affinity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     orders, lines, _ = _inputs(spark, source_dir)
     return interaction_affinity(orders, lines)
+
+
+def basket_product_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often products are bought together, as affinity features."""
+    prepare(spark)
+    return product_pairs(details_from(spark, source_dir))

@@ -44,8 +44,8 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("change_type_id", T.IntegerType()),
     T.StructField("items", T.StringType()),
 ])
-# An ISO-8601 instant with a zone; seconds, their fraction and the zone's colon are optional.
-ISO_INSTANT = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d):?(\d\d)?$"
+# An ISO-8601 instant with a zone; seconds, their fraction and an offset's minutes are optional.
+ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
 
 
 def normalize_trans_id(col: Column) -> Column:
@@ -58,10 +58,9 @@ def _unbrace(df: DataFrame, source: str = "trans_id") -> DataFrame:
 
 
 def parse_instant(col: Column) -> Column:
-    part = lambda k: F.regexp_extract(col, ISO_INSTANT, k)
-    seconds = F.when(part(2) == "", ":00").otherwise(part(2))
-    zone = F.when(part(3) == "Z", "Z").otherwise(F.concat(part(3), F.lit(":"), F.when(part(4) == "", "00").otherwise(part(4))))
-    return F.when(col.rlike(ISO_INSTANT), F.concat(part(1), seconds, zone).try_cast("timestamp"))
+    """Instant of an ISO-8601 text with a zone, else NULL."""
+    with_seconds = F.regexp_replace(col, r"(T\d\d:\d\d)([Z+-])", "$1:00$2")
+    return F.when(col.rlike(ISO_INSTANT), with_seconds.try_cast("timestamp"))
 
 
 # ---------------------------------------------------------------- change feeds

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import Row, functions as F
 
 from shelfwise.plans import inventory
 from tests.conftest import assert_matches_reference
@@ -156,3 +156,11 @@ def test_exports_match_reference_sql(spark, name, folder):
     src = f"{data_root()}/{folder}"
     job = getattr(inventory, f"{name}_job")
     assert_matches_reference(job(spark, src), name, src)
+
+
+def test_instants_need_a_whole_zone(spark):
+    right = {"2026-09-01T10:00Z": 0, "2026-09-01T10:00:00.5Z": 0, "2026-09-01T12:00+02": 0, "2026-09-01T12:30:00+0230": 0, "2026-09-01T07:00-03:00": 0}
+    wrong = ["2026-09-01T10:00", "2026-09-01T10:00Z:", "2026-09-01T10:00Z30", "2026-09-01T10:00+02:", "2026-09-01T25:00Z", "2026-09-01 10:00Z", "", None]
+    table = spark.createDataFrame([(t,) for t in [*right, *wrong]], "text string")
+    for row in table.withColumn("found", inventory.parse_instant(F.col("text"))).collect():
+        assert (row.found and row.found.replace(microsecond=0)) == (_t(10) if row.text in right else None), row.text
