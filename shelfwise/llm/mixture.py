@@ -81,8 +81,9 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """Choose how many words each document gives to the mix.
 
     ``docs`` needs ``doc_id`` (unique), ``text`` and ``source``. Returns (doc_id, size,
-    source_size, target, taken): words of the document and of its source, the words
-    wanted from the source and those taken from the document, at most twice its size.
+    source_size, target, taken, begin): words of the document and of its source, the words
+    wanted from the source and those taken from the document, at most twice its size. What
+    is taken beyond whole copies starts at the document's word ``begin`` and goes round.
     A null text has no words and gives none; a null source is a source of its own.
     The same rows and seed give the same mix, whatever their order.
     """
@@ -118,22 +119,28 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
             .withColumn("rounds", F.when(F.col("words") > 0, F.floor(F.col("quota") / F.col("words"))).otherwise(0))
             .select("doc_id", "size", "source_size", "target",
                     (F.col("rounds") * F.col("size") + within(F.col("begin")) + within(F.col("begin") - F.col("words")))
-                    .cast("long").alias("taken")))
+                    .cast("long").alias("taken"),
+                    F.when(within(F.col("begin")) > 0, F.greatest(F.lit(0), F.col("begin") - F.col("stop") + F.col("size")))
+                    .otherwise(0).cast("long").alias("begin")))
 
 
 def mixed_rows(docs: DataFrame, taken: DataFrame) -> DataFrame:
     """The mix itself, with the columns of ``docs``: each document once per whole time it is
-    taken, and once more cut to the words that remain. Documents not taken are gone."""
-    pieces = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    part = F.concat_ws("", F.slice(pieces, F.lit(1), F.col("_taken") % F.col("_size")))
-    rows = docs.join(taken.where("taken > 0").select("doc_id", F.col("size").cast("int").alias("_size"),
-                                                    F.col("taken").cast("int").alias("_taken")), "doc_id")
-    copies = F.array_repeat(F.lit(True), F.floor(F.col("_taken") / F.col("_size")).cast("int"))
-    copies = F.when(F.col("_taken") % F.col("_size") > 0, F.array_append(copies, F.lit(False))).otherwise(copies)
-    rows = rows.withColumn("_whole", F.explode(copies))
-    text = F.when(F.col("_whole"), F.col("text")).otherwise(part)
+    taken, and once more with the words that remain. Documents not taken are gone."""
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(
+        taken.where("taken > 0").select(F.struct("*").alias("part")), F.col("row.doc_id") == F.col("part.doc_id"))
+    size, rest = F.col("part.size").cast("int"), (F.col("part.taken") % F.col("part.size")).cast("int")
+    copies = F.array_repeat(F.lit(True), F.floor(F.col("part.taken") / F.col("part.size")).cast("int"))
+    rows = rows.select("row", "part", F.explode(F.when(rest > 0, F.array_append(copies, F.lit(False))).otherwise(copies)).alias("whole"))
+    # Words with the white space after them; a range that goes round begins again at the first.
+    pieces = F.regexp_extract_all(F.col("row.text"), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    begin = F.col("part.begin").cast("int")
+    tail = F.concat_ws("", F.slice(pieces, begin + 1, F.least(rest, size - begin)))
+    head = F.concat_ws("", F.slice(pieces, F.lit(1), F.greatest(F.lit(0), rest - (size - begin))))
+    between = F.when((head != "") & tail.rlike(r"[^\x20\x09-\x0D]$"), " ").otherwise("")
+    text = F.when(F.col("whole"), F.col("row.text")).otherwise(F.concat(tail, between, head))
     new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return rows.withColumns(new).select(*docs.columns)
+    return rows.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Weights:
     return Weights(index[index >= 0], value[index >= 0], float(value[index < 0].sum()))
 
 
-def _score(batches, model):
+def _score(batches, model, column):
     weights = np.zeros(1 << BITS, np.float32)
     weights[model.value.index] = model.value.value
     for batch in batches:
@@ -112,15 +112,15 @@ def _score(batches, model):
         once = np.unique(rows[known].astype(np.int64) << BITS | found[known])
         total = np.bincount(once >> BITS, weights[once & (1 << BITS) - 1], len(batch)) + model.value.constant
         score = pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))
-        yield pa.RecordBatch.from_arrays([*batch.columns, score], [*batch.schema.names, "toxicity"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, score], [*batch.schema.names, column])
 
 
-def score(docs: DataFrame, model: Weights) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) for every whole ``text``; null or empty texts get the
-    constant term's score. A column ``toxicity`` of the input is replaced."""
-    docs = docs.drop("toxicity")
-    schema = docs.select("*", F.lit(0.0).alias("toxicity")).schema
-    return docs.mapInArrow(partial(_score, model=docs.sparkSession.sparkContext.broadcast(model)), schema)
+def score(docs: DataFrame, model: Weights, column: str = "toxicity") -> DataFrame:
+    """Add ``column`` (0 to 1) for every whole ``text``; null or empty texts get the
+    constant term's score. A column of that name in the input is replaced."""
+    docs = docs.drop(column)
+    schema = docs.select("*", F.lit(0.0).alias(column)).schema
+    return docs.mapInArrow(partial(_score, model=docs.sparkSession.sparkContext.broadcast(model), column=column), schema)
 
 
 def held_out(doc_id: str = "doc_id"):

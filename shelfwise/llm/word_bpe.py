@@ -25,6 +25,8 @@ from shelfwise.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words a task remembers before it starts its table anew (about 80 MB).
 WORDS_HELD = 400_000
+#: Texts split, and words encoded, at once: what lies around beside the table.
+TEXTS_SPLIT, WORDS_ENCODED = 32, 1_000
 
 
 @lru_cache(maxsize=2)
@@ -38,28 +40,24 @@ def _tokenizer(definition: str):
     return tokenizer
 
 
-@lru_cache(maxsize=2)
-def _word_table(definition: str) -> dict[bytes, bytes]:
-    return {}
-
-
 def _learn(words: set[bytes], table: dict[bytes, bytes], tokenizer) -> None:
     """Add the ids of words not met before, as packed 32-bit integers."""
-    new = iter(words - table.keys())
-    while some := list(islice(new, 10_000)):
+    new = iter([w for w in words if w not in table])
+    while some := list(islice(new, WORDS_ENCODED)):
         found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
         table.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(some, found, strict=True))
 
 
 def _encode(batches, definition):
-    tokenizer, table = _tokenizer(definition.value), _word_table(definition.value)
+    tokenizer, table = _tokenizer(definition.value), {}
     for batch in batches:
-        texts = batch["text"].cast(pa.large_binary()).to_pylist()
-        split = [(x or b"").split() for x in texts]
-        if len(table) > WORDS_HELD:
-            table.clear()
-        _learn(set().union(*split), table, tokenizer)
-        rows = [b"".join(map(table.__getitem__, words)) for words in split]
+        rows = []
+        for k in range(0, len(batch), TEXTS_SPLIT):
+            split = [(x or b"").split() for x in batch["text"][k:k + TEXTS_SPLIT].cast(pa.large_binary()).to_pylist()]
+            if len(table) > WORDS_HELD:
+                table.clear()
+            _learn(set().union(*split), table, tokenizer)
+            rows += [b"".join(map(table.__getitem__, words)) for words in split]
         ends = np.cumsum([0, *map(len, rows)]) // 4
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
         yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])

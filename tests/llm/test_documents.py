@@ -155,6 +155,39 @@ def test_mix_meets_its_targets(docs):
     assert words.join(taken.where("taken > 0"), "doc_id", "full").where("not n <=> taken").count() == 0
 
 
+def test_a_part_is_the_range_that_was_taken(spark):
+    text = "a  b\tc d e "
+    docs = spark.createDataFrame([(1, text, 7), (2, text, 7), (3, text, 7)], "doc_id long, text string, size int")
+    taken = spark.createDataFrame([(1, 5, 2, 2), (2, 5, 8, 3), (3, 5, 0, 0)], "doc_id long, size long, taken long, begin long")
+    assert sorted(map(tuple, mixture.mixed_rows(docs, taken).collect())) == [(1, "c d ", 7), (2, text, 7), (2, "d e a  ", 7)]
+
+
+def test_pipeline_keeps_clean_documents_and_other_columns(spark, tmp_path, monkeypatch):
+    """Made-up harmless words; "grobnik" stands for an insult."""
+    rng = random.Random(8)
+    words = [a + b for a in "bdfgklmn" for b in "aeiou"]
+    made = [" ".join([*rng.choices(words, k=60), *(["grobnik"] * (i % 5 == 0))]) for i in range(300)]
+    made += [made[1], made[2] + " more", None, ""]
+    rows = [(i, t, "en", ["a", "b", None][i % 3], len(t or ""), "t", 1, 2, 3) for i, t in enumerate(made)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, Toxicity string, "
+                                       "_size int, _taken int, row int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(0, 300)], "doc_id long, quality int, toxic int")
+     .write.parquet(str(tmp_path / "labels.parquet")))
+    kept, source = docs, str(tmp_path)
+    counts = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, source).cache()
+        assert kept.columns == docs.columns, name
+        counts.append({r.doc_id for r in kept.collect()})
+        assert kept.where("Toxicity <> 't' or _size <> 1 or _taken <> 2 or row <> 3").count() == 0
+    assert counts[0] == {i for i in range(304) if i >= 300 or i % 5}
+    assert counts[1] == counts[0] - {300, 301}
+    assert counts[2] <= counts[1]
+    ids = corpus_pipeline.run(spark, source).collect()
+    assert {r.doc_id for r in ids} == counts[2] and all(r.ids for r in ids)
+
+
 def test_license_report(docs, texts):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert len(found) == len(texts)
