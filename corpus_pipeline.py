@@ -20,11 +20,12 @@ from shelfwise.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model learned from ``labels`` scores above 0.5.
 
-    One half is the score of a text in which the model knows nothing, so such texts stay,
-    and without a usable label all do."""
+    Without a usable label every text scores one half, so all stay."""
     ready(spark)
     labels = read_table(spark, sf_dir, "labels")
-    return toxicity.score(docs, toxicity.train(docs, labels)).where("toxicity <= 0.5").select(*docs.columns)
+    column = "toxicity" + "_" * max(map(len, docs.columns))  # a name that no column has
+    scored = toxicity.score(docs, toxicity.train(docs, labels), column)
+    return scored.where(F.col(column) <= 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
