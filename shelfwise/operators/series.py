@@ -53,9 +53,13 @@ def streak(is_member: Column, keys, order) -> Column:
 
 
 def remaining_sum(value: Column, keys, order) -> Column:
-    """Sum of ``value`` over the later rows of the series (NULLs skipped, 0 when none)."""
-    later = Window.partitionBy(*keys).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
-    return F.coalesce(F.sum(value).over(later), F.lit(0))
+    """Sum of ``value`` over the later rows of the series (NULLs skipped, 0 when none).
+
+    Taken as the running sum from the end, which adds each row once; a frame that
+    reaches to the end would be summed anew for every row.
+    """
+    from_end = Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(from_end), F.lit(0))
 
 
 def per_series(df: DataFrame, keys: Sequence[str], order: str, fn: Callable[[pd.DataFrame], pd.DataFrame],

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.plans.shelf import panel
+from shelfwise.operators.publish import write_table
 from shelfwise.session import prepare
 from shelfwise.sources.tables import read_table
 
@@ -79,6 +80,9 @@ def store_forecast(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def store_sales_forecast_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast store sales; the model's and the mean's error on the validation period are
+    kept in table ``store_sales_forecast_quality``."""
     prepare(spark)
-    out, _ = store_forecast(read_table(spark, source_dir, "daily_stock"))
+    out, report = store_forecast(read_table(spark, source_dir, "daily_stock"))
+    write_table(report, "store_sales_forecast_quality")
     return out

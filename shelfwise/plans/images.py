@@ -8,6 +8,7 @@ file header (JPEG start-of-frame or PNG header chunk), so no image is decoded.
 
 from __future__ import annotations
 
+import posixpath
 import re
 import struct
 
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from shelfwise.operators.publish import path_exists, table_location
 from shelfwise.session import prepare, ship_package
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, source_tag
 
 BINARY_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
@@ -110,13 +111,13 @@ CATALOGUE = "image_catalogue"
 
 
 def image_catalogue_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Add the photos of table ``images`` that the catalogue doesn't have yet, uncompressed,
-    and return the whole catalogue. Files outside a label folder or without an image
+    """Add the photos of table ``images`` that this source's catalogue doesn't have yet,
+    uncompressed, and return the whole catalogue (one run at a time). Files outside a label folder or without an image
     ending are no photos; broken ones stay with an unknown size."""
     prepare(spark)
     files = read_table(spark, source_dir, "images").where(F.col("path").rlike(r"(?i)\.(jpe?g|png)$"))
     new = catalogue_rows(files, PHOTO_ROOT).where("label <> ''")
-    target = table_location(spark, CATALOGUE)
+    target = table_location(spark, posixpath.join(CATALOGUE, source_tag(source_dir)))
     if path_exists(spark, target):
         new = new.join(spark.read.parquet(target).select("path"), "path", "left_anti")
     new.select(*CATALOGUE_COLUMNS).write.mode("append").option("compression", "none").parquet(target)

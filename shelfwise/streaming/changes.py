@@ -54,7 +54,7 @@ def previous_max(valid: DataFrame, carry: DataFrame, block: int = SEQUENCE_BLOCK
     # One row per block of sequence numbers: the table is the batch size / block.
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.max("_bmax").over(before)).select("_blk", "_before")
-    v = v.join(F.broadcast(blocks), "_blk").crossJoin(F.broadcast(carry))
+    v = v.join(blocks, "_blk").crossJoin(F.broadcast(carry))
     prev = F.greatest(F.col("_in"), F.col("_before"), F.col("max_date_time"))
     return v.withColumn("prev_max", prev).drop("_blk", "_in", "_before", "max_date_time")
 
