@@ -1,4 +1,4 @@
-"""What stores should do about their stock: reorder, look into losses, watch their shelves.
+"""What stores should do about their stock: reorder, share it, look into losses, watch their shelves.
 
 All jobs start from the same change history and physical counts as the current inventory
 (``shelfwise.plans.inventory``).
@@ -33,6 +33,29 @@ def reorder_list(inventory: DataFrame, products: DataFrame) -> DataFrame:
                         (F.col("safety_stock_quantity") - F.col("current_inventory")).alias("missing_units"))
 
 
+def transfer_plan(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Units to move between stores, so that what some can spare fills what others lack.
+
+    Per item the lacking units stand in a line by store, and so do the spare ones; units at
+    the same place are matched. Both lines are cut where a store ends in either. Each cut
+    then belongs to one store on both sides, so stores are never paired with all others.
+    """
+    safety = products.select(F.col("product_id").cast("bigint").alias("item_id"), F.col("safety_stock_quantity").cast("bigint").alias("safety"))
+    over = inventory.join(safety, "item_id").select("item_id", "store_id", (F.col("current_inventory") - F.col("safety")).alias("over"))
+    over = over.filter("over <> 0").withColumn("spares", F.col("over") > 0)
+    line = Window.partitionBy("item_id", "spares").orderBy("store_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = over.withColumn("end", F.sum(F.abs("over")).over(line))
+    cuts = ends.groupBy("item_id", "end").agg(F.max(F.when(F.col("spares"), F.col("store_id"))).alias("giver"),
+                                              F.max(F.when(~F.col("spares"), F.col("store_id"))).alias("taker"))
+    by_end = Window.partitionBy("item_id").orderBy("end")
+    # The store that a cut belongs to is the first to end there or later.
+    later = Window.partitionBy("item_id").orderBy(F.desc("end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moved = cuts.select("item_id", F.last("giver", ignorenulls=True).over(later).alias("from_store_id"),
+                        F.last("taker", ignorenulls=True).over(later).alias("to_store_id"),
+                        (F.col("end") - F.lag("end", 1, 0).over(by_end)).cast("bigint").alias("units"))
+    return moved.filter("from_store_id is not null and to_store_id is not null")
+
+
 def loss_report(changes: DataFrame, reconciled: DataFrame, products: DataFrame) -> DataFrame:
     """Per store and department: units sold, units reported lost, and units that counts find
     missing, with both losses as a share of sales.
@@ -106,6 +129,13 @@ def store_reorder_list_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reorder_list(I.current_inventory(I.latest_counts(counts), changes), read_table(spark, source_dir, "products"))
 
 
+def store_transfer_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which units to move between stores now, before anything is reordered."""
+    prepare(spark)
+    changes, counts = _changes_and_counts(spark, source_dir)
+    return transfer_plan(I.current_inventory(I.latest_counts(counts), changes), read_table(spark, source_dir, "products"))
+
+
 def inventory_loss_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock losses per store and department, to direct loss prevention."""
     prepare(spark)

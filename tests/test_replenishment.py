@@ -1,7 +1,8 @@
 """Reorder list, loss report and shelf panel against plain loops over changes and counts."""
 
 import datetime as dt
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -38,6 +39,23 @@ def test_reorder_list(spark, source, products):
     assert want and {(r.store_id, r.item_id): tuple(r[2:]) for r in found} == want and len(found) == len(want)
 
 
+def test_transfer_plan_fills_gaps_in_order_of_stores(spark):
+    """The example by hand, then random stock against a queue of single units."""
+    rng = random.Random(9)
+    stock = {(1, 1): 7, (1, 2): 6, (1, 5): 15, (1, 6): 11, (1, 7): 10}
+    stock |= {(item, store): rng.randint(-5, 25) for item in range(2, 40) for store in range(1, 9)}
+    table = spark.createDataFrame([(*key, n) for key, n in stock.items()], "item_id long, store_id long, current_inventory long")
+    goods = spark.createDataFrame([(item, None if item == 39 else 10) for item in range(1, 40)], "product_id long, safety_stock_quantity int")
+    want = Counter()
+    for item in range(1, 39):
+        units = sorted((store, n - 10) for (i, store), n in stock.items() if i == item)
+        lacking, spare = ([store for store, n in units for _ in range(sign * n)] for sign in (-1, 1))
+        want.update((item, giver, taker) for taker, giver in zip(lacking, spare))
+    found = replenishment.transfer_plan(table, goods).collect()
+    assert {tuple(r[:3]): r.units for r in found} == want and len(found) == len(want)
+    assert {k[1:]: n for k, n in want.items() if k[0] == 1} == {(5, 1): 3, (5, 2): 2, (6, 2): 1}
+
+
 def test_loss_report(spark, source, products):
     want = defaultdict(lambda: [0, 0, 0])
     department = lambda r: (r.store_id, products[r.item_id].department_id if r.item_id in products else None)
