@@ -318,6 +318,27 @@ def store_alert_rates(daily: DataFrame, lead_times: DataFrame) -> DataFrame:
                       "off_sales_days", (F.col("_any") / F.col("series_days")).alias("any_alert_share"))
 
 
+# Daily flags that make up an episode, with the column that counts each.
+EPISODE_FLAGS = {"oos_alert": "oos_days", "zero_sales_flag": "zero_sales_days", "phantom_flag": "phantom_days",
+                 "off_sales_flag": "off_sales_days"}
+
+
+def alert_episodes(flagged: DataFrame) -> DataFrame:
+    """Runs of alerted days per series: first and last day, days by kind, sales lost
+    against the usual pace, and whether the run still lasts.
+
+    All days of a run have the same number of quiet days before them, which tells runs apart.
+    """
+    alerted = F.greatest(*[F.col(f) for f in EPISODE_FLAGS]) == 1
+    rows = flagged.withColumns({
+        "_alerted": alerted, "_quiet": F.count_if(~alerted).over(S.running(KEYS, ORDER)), "_last": F.max(ORDER).over(S.whole(KEYS))})
+    lost = F.greatest(F.col("daily_sales_units") - F.col("sales"), F.lit(0.0))
+    return rows.filter("_alerted").groupBy(*KEYS, "_quiet").agg(
+        F.min(ORDER).alias("start_date"), F.max(ORDER).alias("end_date"), F.count(F.lit(1)).alias("alert_days"),
+        *[F.sum(f).cast("bigint").alias(days) for f, days in EPISODE_FLAGS.items()],
+        F.sum(lost).alias("lost_units"), (F.max(ORDER) == F.max("_last")).cast("int").alias("is_open")).drop("_quiet")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _daily(spark, source_dir):
@@ -446,6 +467,12 @@ def store_alert_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_alert_rates(_daily(spark, source_dir), _leads(spark, source_dir))
 
 
+def shelf_alert_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily shelf alerts as episodes, so that staff follow up problems and not single days."""
+    prepare(spark)
+    return alert_episodes(with_off_sales(out_of_stock_alerts(_daily(spark, source_dir), _leads(spark, source_dir), forecast=True)))
+
+
 def stockout_days(daily: DataFrame) -> DataFrame:
     """Per series: days when the estimated shelf stock is 0 although the book
     on-hand shows units -- stock-outs the book hides -- and their share of days."""

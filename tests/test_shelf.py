@@ -152,3 +152,24 @@ def test_hidden_stockout_days(spark):
     assert set(rows) == set(want)
     for key, (days, hidden) in want.items():
         assert (rows[key].days, rows[key].hidden_stockout_days) == (days, hidden)
+
+
+def test_alert_episodes_example(spark):
+    day = lambda k: dt.date(2026, 1, k)
+    # Day 3 is missing, which ends nothing; day 5 is quiet.
+    rows = [(1, 7, day(1), 1, 0, 0, 0, 2.0, 5), (1, 7, day(2), 0, 1, 0, 0, 2.5, 0), (1, 7, day(4), 1, 1, 0, 0, 2.0, 1),
+            (1, 7, day(5), 0, 0, 0, 0, 9.0, 0), (1, 7, day(6), 0, 0, 1, 1, 3.0, 1), (2, 7, day(1), 0, 0, 1, 0, 1.0, 1), (2, 7, day(2), 0, 0, 0, 0, 1.0, 1)]
+    flagged = spark.createDataFrame(rows, "store_id long, sku long, date date, oos_alert int, zero_sales_flag int, phantom_flag int, "
+                                          "off_sales_flag int, daily_sales_units double, sales int")
+    found = sorted(map(tuple, shelf.alert_episodes(flagged).collect()))
+    assert found == [(1, 7, day(1), day(4), 3, 2, 2, 0, 0, 3.5, 0), (1, 7, day(6), day(6), 1, 0, 0, 1, 1, 2.0, 1),
+                     (2, 7, day(1), day(1), 1, 0, 0, 1, 0, 0.0, 0)]
+
+
+def test_episodes_hold_every_alerted_day(spark):
+    src = f"{data_root()}/sf0.01"
+    rates = shelf.store_alert_rates_job(spark, src).collect()
+    episodes = shelf.shelf_alert_episodes_job(spark, src).collect()
+    assert sum(r.alert_days for r in episodes) == round(sum(r.any_alert_share * r.series_days for r in rates)) > 0
+    for days in shelf.EPISODE_FLAGS.values():
+        assert sum(r[days] for r in episodes) == sum(r[days] for r in rates)
