@@ -43,6 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none where it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created (never a caller's path)."""
     fs, hpath = _hadoop_path(spark, path)

@@ -125,12 +125,13 @@ def latest_smallest(changes: DataFrame) -> DataFrame:
     return cast_columns(out.select("trans_id", "item_id", "_c.*"), CHANGE_COLUMNS)
 
 
-def effective_changes(changes: DataFrame, stores: DataFrame) -> DataFrame:
+def effective_changes(changes: DataFrame, stores: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Changes that move shelf stock, with their type name.
 
     Known types at known stores, minus the web shop's buy-online-pick-up-in-store
     rows. ``stores`` is a small dimension: Catalyst broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
+    Columns in ``keep`` are passed on.
     """
     type_name = F.element_at(F.create_map(*[x for k, v in CHANGE_TYPES.items()
                                            for x in (F.lit(k), F.lit(v))]),
@@ -142,7 +143,7 @@ def effective_changes(changes: DataFrame, stores: DataFrame) -> DataFrame:
     out = known.join(store_flags, "store_id")
     out = out.filter(~(F.col("_online") & (F.col("change_type_id") == 4)))
     return out.select("trans_id", F.col("item_id").cast("bigint"), F.col("store_id").cast("bigint"),
-                      "date_time", type_name.alias("change_type"), F.col("quantity").cast("int"))
+                      "date_time", type_name.alias("change_type"), F.col("quantity").cast("int"), *keep)
 
 
 # ---------------------------------------------------------------- counts

@@ -10,13 +10,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall clock for all time arithmetic, adaptive
-# execution for partition coalescing and skewed-join splitting.
+# execution for partition coalescing and skewed-join splitting, stream state on disk.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

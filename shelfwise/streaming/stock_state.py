@@ -1,0 +1,116 @@
+"""Keyed state of the live inventory: one copy per change, one stock level per store and item.
+
+``ChosenCopies`` keeps the copy that counts of every transaction line. When a smaller copy
+arrives it takes the earlier one back (sign -1) before it passes the new one on, so that
+what follows only ever adds up. ``StockLevels`` keeps, per store and item, the newest count
+and the changes since it, and returns the level of each key that a batch touched.
+
+Times are microseconds since 1970.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+from pyspark.sql import Row
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+COPY = "time bigint, store_id bigint, change_type_id int, quantity int"
+SIGNED_CHANGES = f"trans_id string, item_id bigint, {COPY}, sign int"
+LEVELS = ("store_id bigint, item_id bigint, snapshot_quantity int, change_quantity bigint, "
+          "count_time bigint, last_change bigint")
+
+
+def _order(copy: tuple) -> tuple:
+    """Sort key of a copy: field by field, NULL first."""
+    return tuple((value is not None, value or 0) for value in copy)
+
+
+class ChosenCopies(StatefulProcessor):
+    """Per (trans_id, item_id): the smallest copy so far."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.chosen = handle.getValueState("chosen", COPY)
+
+    def handleInputRows(self, key, rows, timerValues):
+        best = min(((r.time, r.store_id, r.change_type_id, r.quantity) for r in rows), key=_order)
+        earlier = self.chosen.get()
+        if earlier is not None:
+            earlier = tuple(earlier)
+            if _order(earlier) <= _order(best):
+                return
+            yield self._signed(key, earlier, -1)
+        self.chosen.update(best)
+        yield self._signed(key, best, 1)
+
+    @staticmethod
+    def _signed(key: tuple, copy: tuple, sign: int) -> Row:
+        time, store_id, change_type_id, quantity = copy
+        return Row(trans_id=key[0], item_id=key[1], time=time, store_id=store_id, change_type_id=change_type_id,
+                   quantity=quantity, sign=sign)
+
+    def close(self) -> None:
+        pass
+
+
+class StockLevels(StatefulProcessor):
+    """Per (store_id, item_id): the newest count and the units moved at each time since it.
+
+    Changes before the newest count can never matter again, so the state forgets them.
+    Until a key is counted all its changes are kept, and it has no level.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "time bigint, id bigint, quantity int")
+        self.total = handle.getValueState("total", "units bigint, last bigint")
+        self.moved = handle.getMapState("moved", "time bigint", "units bigint, lines bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        before = self.count.get()
+        before = before and tuple(before)
+        count, moves = before, defaultdict(lambda: [0, 0])
+        for r in rows:
+            if r.sign is None:
+                found = (r.time, r.id, r.quantity)
+                count = found if count is None else max(count, found)
+            else:
+                moves[r.time][0] += r.sign * r.quantity
+                moves[r.time][1] += r.sign
+        start = count[0] if count else None
+        units, last = self.total.get() or (0, None)
+        removed_last = False
+        for time, (moved, lines) in moves.items():
+            if start is not None and time < start:
+                continue
+            old = self.moved.getValue((time,)) or (0, 0)
+            units += moved
+            if old[1] + lines:
+                self.moved.updateValue((time,), (old[0] + moved, old[1] + lines))
+                last = time if last is None else max(last, time)
+            else:
+                self.moved.removeKey((time,))
+                removed_last = removed_last or time == last
+        if removed_last or (count != before and self.moved.exists()):
+            units, last = self._since(start)
+        self.total.update((units, last))
+        if count is None:
+            return
+        if count != before:
+            self.count.update(count)
+        yield Row(store_id=key[0], item_id=key[1], snapshot_quantity=count[2], change_quantity=units,
+                  count_time=count[0], last_change=last)
+
+    def _since(self, start: int | None) -> tuple[int, int | None]:
+        """Forget the changes before ``start``; units and latest time of the others."""
+        units, last, past = 0, None, []
+        for (time,), (moved, _) in self.moved.iterator():
+            if start is not None and time < start:
+                past.append(time)
+            else:
+                units, last = units + moved, time if last is None else max(last, time)
+        for time in past:
+            self.moved.removeKey((time,))
+        return units, last
+
+    def close(self) -> None:
+        pass

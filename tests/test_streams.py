@@ -128,6 +128,60 @@ def test_live_inventory_equals_batch(spark):
     assert_rows_equal(got.collect(), want.collect())
 
 
+def _write_changes(spark, folder, name, rows):
+    """Add a file of made-up till lines: (trans_id, item, store, hour, type, quantity)."""
+    day = dt.datetime(2026, 1, 5)
+    data = [(t, i, s, day + dt.timedelta(hours=h), q, c) for t, i, s, h, c, q in rows]
+    spark.createDataFrame(data, live.LINE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "change_lines.parquet", name))
+
+
+@pytest.fixture
+def two_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_live_inventory_restarts_and_takes_back_replaced_copies(spark, two_partitions):
+    """Each step adds files, starts the job again and compares it with the batch result."""
+    work = tempfile.mkdtemp(prefix="live-steps-")
+    day = dt.datetime(2026, 1, 5)
+    stores = spark.createDataFrame([(1, "Main"), (2, "Online")], "store_id long, name string")
+    root, checkpoint = os.path.join(work, "out"), os.path.join(work, "ck")
+    lines, counted = [], []
+    steps = [
+        # Changes before any count: no level yet.
+        ([("a", 1, 1, 9, 1, -2), ("b", 1, 1, 12, 2, 10), ("c", 2, 1, 9, 1, -1)], []),
+        ([], [(1, 1, 10, 50)]),
+        # The same line again, an earlier copy of it (now before the count), and a web pick-up.
+        ([("b", 1, 1, 12, 2, 10), ("b", 1, 1, 8, 2, 10), ("d", 1, 2, 13, 4, -5)], [(2, 2, 8, 5)]),
+        # A copy that moves a line to another item's store, a late older count, a line of unknown type.
+        ([("e", 1, 1, 14, 1, -3), ("f", 2, 1, 15, None, 7)], [(3, 1, 7, 99)]),
+        ([("e", 1, 2, 11, 1, -3), ("g", 2, 1, 16, 3, -1)], [(4, 2, 12, 4), (5, 1, 10, 51)]),
+    ]
+    for n, (new_lines, new_counts) in enumerate(steps):
+        lines += [(t, i, s, day + dt.timedelta(hours=h), q, c) for t, i, s, h, c, q in new_lines]
+        rows = [(i, item, 7, 1, day + dt.timedelta(hours=h), q) for i, item, h, q in new_counts]
+        counted += rows
+        _write_changes(spark, work, f"step={n}", new_lines)
+        spark.createDataFrame(rows, live.COUNT_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(work, "stock_counts.parquet", f"step={n}"))
+        feeds = [live.as_events(spark.readStream.schema(schema).parquet(os.path.join(work, f"{name}.parquet", "*")), kind)
+                 for name, schema, kind in (("change_lines", live.LINE_SCHEMA, "line"),
+                                            ("stock_counts", live.COUNT_SCHEMA, "count"))]
+        live.live_inventory(spark, feeds[0].unionByName(feeds[1]), stores, root, checkpoint)
+        changes_so_far = inventory.latest_smallest(inventory.line_changes(spark.createDataFrame(lines, live.LINE_SCHEMA)))
+        want = inventory.current_inventory(
+            inventory.latest_counts(spark.createDataFrame(counted, live.COUNT_SCHEMA)),
+            inventory.effective_changes(changes_so_far, stores))
+        assert_rows_equal(live.read_inventory(spark, root).collect(), want.collect())
+    levels = {r.item_id: r.current_inventory for r in live.read_inventory(spark, root).collect()}
+    assert levels == {1: 51, 2: 3}
+    touched = spark.read.parquet(os.path.join(root, "levels", "batch_id=2")).collect()
+    assert len(touched) == 2
+
+
 def test_trip_stream_equals_batch_with_repeats_across_batches(spark):
     src = f"{data_root()}/sf0.01"
     work = tempfile.mkdtemp(prefix="trip-stream-")
