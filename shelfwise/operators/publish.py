@@ -80,7 +80,8 @@ def write_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = (),
     """Replace table ``name`` (data and schema) with ``df`` and return it as stored.
 
     ``cluster_by`` range-partitions rows on those columns and sorts each file by
-    them, so Parquet min/max statistics skip row groups for filters on them.
+    them, so Parquet min/max statistics skip row groups for filters on them. Several
+    columns count alike (see ``interleaved_rank``): a filter on any one of them skips.
     """
     spark = df.sparkSession
     root = table_location(spark, name)
@@ -88,7 +89,8 @@ def write_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = (),
     path = posixpath.join(root, version)
     out = df
     if cluster_by:
-        out = out.repartitionByRange(*[*partition_by, *cluster_by]).sortWithinPartitions(*partition_by, *cluster_by)
+        order = [*partition_by, *([interleaved_rank(df, cluster_by)] if len(cluster_by) > 1 else []), *cluster_by]
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.format("parquet")
     if compression:
         writer = writer.option("compression", compression)
@@ -100,6 +102,29 @@ def write_table(df: DataFrame, name: str, *, partition_by: Sequence[str] = (),
     return spark.read.parquet(path).select(*df.columns)
 
 
+def interleaved_rank(df: DataFrame, columns: Sequence[str], bits: int = 6) -> Column:
+    """Sort key that keeps rows close together which are close in every one of ``columns``.
+
+    The distinct values of each column are cut into at most ``2 ** bits`` ranges by Spark's
+    range partitioning, whose first values are all that reaches the driver. The key alternates
+    between the bits of the columns' range numbers, highest first; NULL is in range 0.
+    """
+    ranges = []
+    for name in columns:
+        values = df.select(F.col(name).alias("value")).filter(F.col("value").isNotNull()).distinct()
+        parts = values.repartitionByRange(2 ** bits, "value").groupBy(F.spark_partition_id().alias("part"))
+        firsts = [r.value for r in parts.agg(F.min("value").alias("value")).sort("value").collect()]
+        bounds = F.array(*map(F.lit, firsts[1:])).cast(f"array<{df.schema[name].dataType.simpleString()}>")
+        value = F.col(name)
+        reached = F.transform(bounds, lambda first: F.coalesce(first <= value, F.lit(False)).cast("int"))
+        ranges.append(F.aggregate(reached, F.lit(0), lambda total, one: total + one))
+    key = F.lit(0).cast("bigint")
+    for bit in reversed(range(bits)):
+        for number in ranges:
+            key = key * 2 + F.shiftright(number, bit).bitwiseAND(F.lit(1))
+    return key
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 

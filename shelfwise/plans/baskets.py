@@ -121,6 +121,38 @@ def product_pairs(details: DataFrame) -> DataFrame:
         *[F.count_if(_within(h)).cast("bigint").alias(f"pair_cnt_distinct_order_id_last_{h}_days") for h in HORIZONS])
 
 
+def new_product_scores(details: DataFrame) -> DataFrame:
+    """Products each user has not bought in prior orders, scored by what buyers of theirs also buy.
+
+    Two products are as similar as the users who bought both are many, over the geometric mean of
+    the buyers of each; the score of a product sums its similarity to all that the user bought.
+    Similar products are counted inside each user's distinct products (at most the catalogue) and
+    summed before they are shuffled, so a popular product never meets all its buyers in one task.
+    """
+    bought = prior(details).filter(F.col("user_id").isNotNull()).select("user_id", "product_id").distinct()
+    shelves = bought.groupBy("user_id").agg(F.sort_array(F.collect_list("product_id")).alias("_products"))
+    firsts = shelves.select("_products", F.posexplode("_products").alias("_at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("_products", F.col("_at") + 2, F.size("_products"))).alias("b"))
+    both = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("_both"))
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    similar = (both.join(buyers.select(F.col("product_id").alias("a"), F.col("_n").alias("_na")), "a")
+               .join(buyers.select(F.col("product_id").alias("b"), F.col("_n").alias("_nb")), "b")
+               .withColumn("_similarity", F.col("_both") / F.sqrt(F.col("_na").cast("double") * F.col("_nb"))))
+    ways = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other")),
+                             F.struct(F.col("b").alias("product_id"), F.col("a").alias("other"))))
+    similar = similar.select(ways.alias("_way"), "_similarity").select("_way.*", "_similarity")
+    scores = bought.join(similar, "product_id").groupBy("user_id", F.col("other").alias("product_id")).agg(
+        F.round(F.sum("_similarity"), 6).alias("score"))
+    return scores.filter(F.col("score") > 0).join(bought, ["user_id", "product_id"], "left_anti")
+
+
+def new_product_recommendations(details: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best of ``new_product_scores`` per user; ties go to the smaller product_id."""
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
+    ranked = new_product_scores(details).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "product_id", "score")
+
+
 def latest_category(details: DataFrame) -> DataFrame:
     """Aisle and department of each product's most recent prior line."""
     best = latest_per_key(prior(details), ["product_id"], ["order_id", "add_to_cart_order"],
@@ -428,3 +460,9 @@ def basket_product_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often products are bought together, as affinity features."""
     prepare(spark)
     return product_pairs(details_from(spark, source_dir))
+
+
+def new_product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for each shopper that they have not bought yet."""
+    prepare(spark)
+    return new_product_recommendations(details_from(spark, source_dir))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,3 +88,33 @@ def test_interval_sums_with_far_off_dates(spark):
         (1, day(2026, 1, 1, 9)): 14, (1, day(2026, 1, 5, 2)): 48, (1, day(2026, 1, 2)): 60, (2, day(2026, 1, 1)): None}
     onwards = sum_in_intervals(events, intervals.drop("b"), ["k"], **names)
     assert sorted(r.s or 0 for r in onwards.collect()) == [0, 48, 60, 62]
+
+
+@pytest.fixture
+def small_files(spark):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "250")
+    yield
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
+def test_clustered_files_are_skipped_by_each_column(spark, small_files):
+    day = F.date_add(F.lit("2026-01-01").cast("date"), (F.xxhash64("id") % 100).cast("int"))
+    category = F.when(F.col("id") % 50 > 0, F.concat(F.lit("c"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(20))))
+    rows = spark.range(16000).select("id", day.alias("day"), category.alias("category"))
+    publish.write_table(rows, "clustered", cluster_by=["day", "category"])
+    stored = publish.read_published(spark, "clustered")
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 16000
+    files = {f: pq.read_metadata(f.removeprefix("file:")).row_group(0) for f in (
+        r[0] for r in stored.select(F.input_file_name()).distinct().collect())}
+    assert len(files) >= 60
+    for column, value in ((1, dt.date(2026, 1, 20)), (2, "c7")):
+        spans = [g.column(column).statistics for g in files.values()]
+        read = [s for s in spans if s.has_min_max and s.min <= value <= s.max]
+        assert 0 < len(read) <= len(files) / 3
+
+
+def test_interleaved_rank_of_empty_and_constant_columns(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 1)], "a string, b int")
+    assert {r[0] for r in rows.select(publish.interleaved_rank(rows, ["a", "b"])).collect()} == {0}
+    empty = rows.limit(0)
+    assert publish.write_table(empty, "clustered_empty", cluster_by=["a", "b"]).count() == 0
