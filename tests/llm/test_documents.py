@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shelfwise.llm import licenses, mixture, packing, shingle_join, token_counts, toxicity, word_bpe
 from shelfwise.llm.byte_pieces import VOCABULARY, Pieces
-from shelfwise.llm.storage import ready
+from shelfwise.llm.storage import Workspace, ready
 
 SCHEMA = "doc_id long, text string, lang string, source string, n int, region string, toxicity string"
 
@@ -245,3 +246,25 @@ def test_empty_tables(docs):
                    packing.pack_documents(none), licenses.scan_licenses(none), token_counts.with_token_tree(none),
                    toxicity.score(none, toxicity.train(none, none.selectExpr("doc_id", "1 toxic")))):
         assert result.count() == 0
+
+
+def _shuffle_files(spark):
+    stored = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in stored.mkString("\n").split("\n") if "shuffle_" in name}
+
+
+def _gone(spark, before):
+    """Whether all shuffle files since ``before`` are removed soon."""
+    for _ in range(50):
+        if not _shuffle_files(spark) - before:
+            return True
+        time.sleep(0.2)
+    return False
+
+
+def test_saved_steps_leave_no_shuffle_files(spark):
+    before = _shuffle_files(spark)
+    with Workspace(spark, "steps") as work:
+        saved = work.save(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "sevenths")
+        assert _gone(spark, before)
+        assert saved.count() == 7
