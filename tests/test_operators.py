@@ -118,3 +118,11 @@ def test_interleaved_rank_of_empty_and_constant_columns(spark):
     assert {r[0] for r in rows.select(publish.interleaved_rank(rows, ["a", "b"])).collect()} == {0}
     empty = rows.limit(0)
     assert publish.write_table(empty, "clustered_empty", cluster_by=["a", "b"]).count() == 0
+
+
+def test_clustering_sorts_by_plain_columns(spark):
+    """A sort by an expression would compute it in every comparison."""
+    rows = spark.createDataFrame([(k, k % 7, None if k % 5 == 0 else str(k % 3)) for k in range(50)], "m int, a int, b string")
+    plan = publish.clustered(rows, ["m"], ["a", "b"])._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    arranged = [line for line in plan if "Sort [" in line or "RepartitionByExpression [" in line]
+    assert len(arranged) == 2 and not any("CASE" in line or "lambda" in line for line in arranged)
