@@ -17,7 +17,7 @@ from shelfwise.operators.publish import key_bucket, path_exists
 from shelfwise.operators.relational import latest_per_key
 from shelfwise.plans.inventory import (COUNT_FILE_SCHEMA, COUNT_FILE_TIME_FORMAT, count_markers, latest_counts,
                                        usable_counts)
-from shelfwise.streaming.common import read_batches, run_until_drained, write_batch
+from shelfwise.streaming.common import limit_batches, read_batches, run_until_drained, write_batch
 
 LATEST_COLUMNS = ["store_id", "item_id", "id", "employee_id", "date_time", "quantity"]
 MARKER_COLUMNS = ["store_id", "item_id", "date_time", "trans_id", "change_type_id", "quantity"]
@@ -25,11 +25,10 @@ MARKER_COLUMNS = ["store_id", "item_id", "date_time", "trans_id", "change_type_i
 COUNT_TABLE_BUCKETS = 16
 
 
-def read_count_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """Stream CSV count files under ``folder`` with the fixed count schema."""
-    return (spark.readStream.schema(COUNT_FILE_SCHEMA).option("header", True)
-            .option("timestampFormat", COUNT_FILE_TIME_FORMAT)
-            .option("maxFilesPerTrigger", max_files_per_trigger).csv(folder)
+def read_count_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream CSV count files under ``folder`` with the fixed count schema (see ``limit_batches``)."""
+    reader = limit_batches(spark.readStream.schema(COUNT_FILE_SCHEMA), max_files_per_trigger)
+    return (reader.option("header", True).option("timestampFormat", COUNT_FILE_TIME_FORMAT).csv(folder)
             .select(*[f.name for f in COUNT_FILE_SCHEMA.fields]))
 
 

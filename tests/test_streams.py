@@ -192,3 +192,18 @@ def test_trip_stream_equals_batch_with_repeats_across_batches(spark):
     stream = read_table_stream(spark, work, "trips", trip_stream.TRIP_SCHEMA, 1)
     got = trip_stream.trip_feature_stream(spark, stream, os.path.join(work, "out"), os.path.join(work, "ck"))
     assert_rows_equal(got.collect(), trips.pickup_features(table).collect())
+
+
+def _batches(spark, folder):
+    return {r.batch_id for r in spark.read.parquet(folder).select("batch_id").distinct().collect()}
+
+
+def test_small_count_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="small-counts-")
+    files, day = os.path.join(work, "files"), dt.datetime(2026, 1, 5)
+    table = spark.createDataFrame([(k, 1, 7, k, day, k) for k in range(20)], live.COUNT_SCHEMA)
+    inventory.export_count_files(table, files)
+    got = counts.ingest_count_stream(spark, counts.read_count_files(spark, files), os.path.join(work, "out"),
+                                     os.path.join(work, "ck"))
+    assert_rows_equal(got.collect(), inventory.latest_counts(table).collect())
+    assert _batches(spark, os.path.join(work, "out", "markers")) == {0}
