@@ -48,7 +48,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int)
         new = trips.join(seen.select(*TRIP_COLUMNS, "pickup_day"), [*TRIP_COLUMNS, "pickup_day"], "left_anti")
     else:
         new = trips
-    (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+    # Rebalanced, so that a day's trips lie in few files.
+    (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "pickup_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "pickup_day").parquet(log_path))
     touched = pickup_features(new.select(*TRIP_COLUMNS)).select("zip", "ts").distinct()
     # Trips that can fall in a touched window: same zone, pickup within an hour before a window end.
@@ -77,5 +78,5 @@ def trip_feature_stream(spark: SparkSession, stream: DataFrame, root: str, check
 def trip_features_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     root, checkpoint = job_paths(spark, "trip_features_stream", source_dir)
-    stream = read_table_stream(spark, source_dir, "trips", TRIP_SCHEMA, max_files_per_trigger=1)
+    stream = read_table_stream(spark, source_dir, "trips", TRIP_SCHEMA)
     return trip_feature_stream(spark, stream, root, checkpoint)

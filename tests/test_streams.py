@@ -207,3 +207,14 @@ def test_small_count_files_share_a_batch(spark):
                                      os.path.join(work, "ck"))
     assert_rows_equal(got.collect(), inventory.latest_counts(table).collect())
     assert _batches(spark, os.path.join(work, "out", "markers")) == {0}
+
+
+def test_small_trip_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="small-trips-")
+    times = [dt.datetime(2026, 1, 5, hour) for hour in range(4)]
+    table = spark.createDataFrame([(t, t, 1.0, 5.0, 10001, 10002) for t in times], trip_stream.TRIP_SCHEMA)
+    table.repartition(4, "tpep_pickup_datetime").write.parquet(os.path.join(work, "trips.parquet"))
+    table.write.mode("append").parquet(os.path.join(work, "trips.parquet"))
+    got = trip_stream.trip_features_stream_job(spark, work)
+    assert_rows_equal(got.collect(), trips.pickup_features(table).collect())
+    assert _batches(spark, os.path.join(trip_stream.job_paths(spark, "trip_features_stream", work)[0], "trip_log")) == {0}
