@@ -111,8 +111,8 @@ def change_stream(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoi
 
 
 def change_stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream ``change_messages`` (one file per trigger) into the change table."""
+    """Stream ``change_messages`` into the change table."""
     prepare(spark)
     out_dir, checkpoint = job_paths(spark, "change_stream_ingest", source_dir)
-    stream = read_table_stream(spark, source_dir, "change_messages", MESSAGE_SCHEMA, max_files_per_trigger=1)
+    stream = read_table_stream(spark, source_dir, "change_messages", MESSAGE_SCHEMA)
     return change_stream(spark, stream, out_dir, checkpoint)

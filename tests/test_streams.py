@@ -218,3 +218,16 @@ def test_small_trip_files_share_a_batch(spark):
     got = trip_stream.trip_features_stream_job(spark, work)
     assert_rows_equal(got.collect(), trips.pickup_features(table).collect())
     assert _batches(spark, os.path.join(trip_stream.job_paths(spark, "trip_features_stream", work)[0], "trip_log")) == {0}
+
+
+def test_small_message_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="small-messages-")
+    # Made-up messages.
+    body = json.dumps({"trans_id": "{A}", "store_id": 1, "date_time": "2026-01-05T08:00:00Z", "change_type_id": 1,
+                       "items": [{"item_id": 5, "quantity": -1}]})
+    for n in range(3):
+        spark.createDataFrame([(n, 0, dt.datetime(2026, 1, 5), body)], changes.MESSAGE_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(os.path.join(work, "change_messages.parquet"))
+    got = changes.change_stream_ingest_job(spark, work).collect()
+    assert [(r.trans_id, r.item_id, r.sequence_number) for r in got] == [("a", 5, 0)]
+    assert _batches(spark, os.path.join(changes.job_paths(spark, "change_stream_ingest", work)[0], "max_date_time")) == {0}
