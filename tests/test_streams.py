@@ -231,3 +231,39 @@ def test_small_message_files_share_a_batch(spark):
     got = changes.change_stream_ingest_job(spark, work).collect()
     assert [(r.trans_id, r.item_id, r.sequence_number) for r in got] == [("a", 5, 0)]
     assert _batches(spark, os.path.join(changes.job_paths(spark, "change_stream_ingest", work)[0], "max_date_time")) == {0}
+
+
+def _made_up_feeds(spark, work):
+    """Four files of made-up till lines (the last brings an earlier copy back) and one of counts."""
+    day = dt.datetime(2026, 1, 5)
+    for n, row in enumerate([("a", 1, 1, 9, 1, -2), ("b", 1, 1, 12, 1, -3), ("c", 1, 1, 13, 1, -4), ("b", 1, 1, 8, 1, -3)]):
+        _write_changes(spark, work, f"tmp{n}", [row])
+        folder = os.path.join(work, "change_lines.parquet")
+        name = next(f for f in os.listdir(os.path.join(folder, f"tmp{n}")) if f.endswith(".parquet"))
+        os.rename(os.path.join(folder, f"tmp{n}", name), os.path.join(folder, f"part-{n}.parquet"))
+        time.sleep(0.05)
+    spark.createDataFrame([(1, 1, 7, 1, day + dt.timedelta(hours=10), 50)], live.COUNT_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(work, "stock_counts.parquet"))
+    spark.createDataFrame([], live.MESSAGE_SCHEMA).write.parquet(os.path.join(work, "change_messages.parquet"))
+    spark.createDataFrame([(1, "Main")], "store_id long, name string").write.parquet(os.path.join(work, "stores.parquet"))
+
+
+def test_small_inventory_files_share_a_batch(spark, two_partitions):
+    work = tempfile.mkdtemp(prefix="small-feeds-")
+    _made_up_feeds(spark, work)
+    got = live.live_inventory_stream_job(spark, work).collect()
+    assert [(r.store_id, r.item_id, r.current_inventory) for r in got] == [(1, 1, 46)]
+    assert _batches(spark, os.path.join(live.job_paths(spark, "live_inventory", work)[0], "levels")) == {0}
+
+
+def test_settled_inventory_keeps_what_counts(spark, two_partitions, monkeypatch):
+    monkeypatch.setattr(live, "SETTLE_BATCHES", 2)
+    work = tempfile.mkdtemp(prefix="settled-")
+    _made_up_feeds(spark, work)
+    root = os.path.join(work, "out")
+    live.live_inventory(spark, live.event_streams(spark, work, 1), spark.read.parquet(f"{work}/stores.parquet"), root,
+                        os.path.join(work, "ck"))
+    assert [r.current_inventory for r in live.read_inventory(spark, root).collect()] == [46]
+    assert len(_batches(spark, os.path.join(root, "settled"))) == 2
+    first = spark.read.parquet(os.path.join(root, "settled", "batch_id=1"))
+    assert {(r.units, r.count_id) for r in first.collect()} == {(-3, None), (50, 1)}
