@@ -121,7 +121,7 @@ def family_trials() -> dict[str, list]:
 
 def _macro_f1(scored: DataFrame) -> tuple[float, float]:
     long = E.long_predictions(scored, LABEL, {"m": ("prediction", "prediction")})
-    row = E.classification_metrics(long).first()
+    row = E.class_scores(long).first()
     return float(row.f1), float(row.accuracy)
 
 
@@ -208,6 +208,11 @@ def churn_ensemble_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Combine the saved churn models; they are trained first only where there are none."""
     prepare(spark)
     examples = _examples(spark, source_dir)
-    if newest_models(spark, MODELS, source_dir) is None:
-        classifier_sweep(spark, examples, source_dir)
-    return churn_ensemble(spark, examples, source_dir)
+    if newest_models(spark, MODELS, source_dir) is not None:
+        return churn_ensemble(spark, examples, source_dir)
+    # Training and scoring share the examples; what is returned reads the stored predictions.
+    examples = examples.cache()
+    classifier_sweep(spark, examples, source_dir)
+    out = churn_ensemble(spark, examples, source_dir)
+    examples.unpersist()
+    return out
